@@ -19,7 +19,9 @@ from aqweave.operators.daily import daily_by_coordinates, daily_joined
 from aqweave.operators.hourly import hourly_joined
 from aqweave.operators.ingest import READINGS_COLUMNS, ingest_readings, quarantine_bad_readings
 from aqweave.plans.record_ids import assign_record_ids, assign_unique_ids
-from aqweave.plans.storage import max_id, overwrite_table, present_years, read_table, replace_years
+from aqweave.plans.storage import (
+    max_id, overwrite_table, present_years, read_or_empty, read_table, replace_years,
+)
 from aqweave.session import scratch_folder
 
 DAILY_ID = {"gases": "gases_rec_id", "particulates": "particulates_rec_id"}
@@ -70,7 +72,7 @@ def materialize_readings(spark: SparkSession, raw: DataFrame, folder: str | None
         bad = bad.where(F.col("source_year").isin(*years))
     overwrite_table(readings, f"{folder}/readings")
     overwrite_table(bad, f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/readings").select(*READINGS_COLUMNS)
+    return read_or_empty(spark, f"{folder}/readings", readings.schema).select(*READINGS_COLUMNS)
 
 
 def validate_daily(readings: DataFrame, staged: DataFrame, family: str,
@@ -117,7 +119,7 @@ def load_daily(spark: SparkSession, readings: DataFrame, path: str, family: str,
             start = max_id(kept, id_col).first()[0] + 1
         with_ids = assign_record_ids(staged, id_col, catalog.DAILY_KEY, start=start)
         replace_years(spark, with_ids.select(*daily_columns(family)), path, years)
-    return spark.read.parquet(path).select(*daily_columns(family))
+    return read_or_empty(spark, path, with_ids.schema).select(*daily_columns(family))
 
 
 def load_hourly(spark: SparkSession, readings: DataFrame, path: str, family: str, years=None) -> DataFrame:
@@ -140,7 +142,7 @@ def load_hourly(spark: SparkSession, readings: DataFrame, path: str, family: str
             start = max_id(stored.where(~F.col("source_year").isin(*years)), id_col).first()[0] + 1
         with_ids = assign_unique_ids(joined, id_col, start=start)
         replace_years(spark, with_ids.select(*hourly_columns(family)), path, years)
-    return spark.read.parquet(path).select(*hourly_columns(family))
+    return read_or_empty(spark, path, with_ids.schema).select(*hourly_columns(family))
 
 
 def daily_job(spark: SparkSession, raw: DataFrame, staging: str, family: str, years=None,

@@ -26,12 +26,14 @@ def _files() -> dict[str, Path]:
 
 def statement(name: str) -> str:
     """The full DuckDB statement for one job."""
-    body = _files()[name].read_text()
+    lines = _files()[name].read_text().splitlines()
+    comments = [ln for ln in lines if ln.startswith("--")]
+    body = "\n".join(ln for ln in lines if not ln.startswith("--")).strip()
     prelude = _PRELUDE.read_text().strip().rstrip(",")
-    if body.lstrip().upper().startswith("WITH"):
-        body = body.lstrip()[4:]
-        return f"WITH {prelude},\n{body}"
-    return f"WITH {prelude}\n{body}"
+    head = "\n".join(comments)
+    if body.upper().startswith("WITH"):
+        return f"{head}\nWITH {prelude},\n{body[4:].lstrip()}"
+    return f"{head}\nWITH {prelude}\n{body}"
 
 
 def all_statements() -> dict[str, str]:
