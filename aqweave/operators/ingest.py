@@ -80,6 +80,26 @@ def type_readings(clean: DataFrame) -> DataFrame:
     )
 
 
+def typed_with_source_text(clean: DataFrame) -> DataFrame:
+    """R plus the raw text of the fields that can fail to parse.
+
+    Storing this one table lets both R and the quarantine report be read
+    back without deduplicating the raw rows twice.
+    """
+    return clean.select(
+        "code", "source_year", "state_name", "county_name", "site_num",
+        finite_double("latitude").alias("latitude"),
+        finite_double("longitude").alias("longitude"),
+        strict_date("date_gmt").alias("date_GMT"),
+        hour_of("time_gmt").alias("time_GMT"),
+        finite_double("sample_measurement").alias("value"),
+        finite_double("mdl").alias("mdl"),
+        F.col("date_gmt").alias("date_gmt_text"),
+        F.col("time_gmt").alias("time_gmt_text"),
+        F.col("sample_measurement").alias("measurement_text"),
+    )
+
+
 def ingest_readings(raw: DataFrame) -> DataFrame:
     """R: one typed row per accepted, distinct, series-filtered raw row."""
     return type_readings(clean_raw(raw))
@@ -96,7 +116,11 @@ def quarantine_bad_readings(raw: DataFrame) -> DataFrame:
     hour 0 to 23 before ``:``), ``bad_value`` (a measurement text that is not
     a finite number).  An empty measurement alone is not a problem.
     """
-    clean = clean_raw(raw)
+    return quarantine_of(clean_raw(raw))
+
+
+def quarantine_of(clean: DataFrame) -> DataFrame:
+    """Quarantined rows of clean raw rows (see ``quarantine_bad_readings``)."""
     checks = [
         F.when(F.col("state_name").isNull(), F.lit("null_state")),
         F.when(F.col("county_name").isNull(), F.lit("null_county")),
@@ -118,6 +142,27 @@ def quarantine_bad_readings(raw: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_from_typed(typed: DataFrame) -> DataFrame:
+    """Quarantined rows from a stored ``typed_with_source_text`` table."""
+    checks = [
+        F.when(F.col("state_name").isNull(), F.lit("null_state")),
+        F.when(F.col("county_name").isNull(), F.lit("null_county")),
+        F.when(F.col("site_num").isNull(), F.lit("null_site")),
+        F.when(F.col("date_GMT").isNull(), F.lit("bad_date")),
+        F.when(~F.coalesce(F.col("time_GMT").between(0, 23), F.lit(False)), F.lit("bad_hour")),
+        F.when(F.col("measurement_text").isNotNull() & F.col("value").isNull(), F.lit("bad_value")),
+    ]
+    return (
+        typed.select(
+            "code", "source_year", "state_name", "county_name", "site_num",
+            F.col("date_gmt_text").alias("date_gmt"), F.col("time_gmt_text").alias("time_gmt"),
+            F.col("measurement_text").alias("sample_measurement"),
+            F.array_compact(F.array(*checks)).alias("reasons"),
+        )
+        .where(F.size("reasons") > 0)
+    )
+
+
 def latest_revision_readings(raw: DataFrame) -> DataFrame:
     """Each hourly reading in its most recently revised version only.
 

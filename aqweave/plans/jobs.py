@@ -17,7 +17,9 @@ from aqweave import catalog
 from aqweave.operators.contracts import check_columns, check_unique, key_violations
 from aqweave.operators.daily import daily_by_coordinates, daily_joined
 from aqweave.operators.hourly import hourly_joined
-from aqweave.operators.ingest import READINGS_COLUMNS, ingest_readings, quarantine_bad_readings
+from aqweave.operators.ingest import (
+    READINGS_COLUMNS, clean_raw, quarantine_from_typed, typed_with_source_text,
+)
 from aqweave.plans.record_ids import assign_record_ids, assign_unique_ids
 from aqweave.plans.storage import (
     max_id, overwrite_table, present_years, read_or_empty, read_table, replace_years,
@@ -59,20 +61,21 @@ def materialize_readings(spark: SparkSession, raw: DataFrame, folder: str | None
                          years=None) -> DataFrame:
     """Ingest raw rows into R, store it by source year and return the stored table.
 
-    Also stores the quarantined rows with their reasons beside it
-    (``<folder>/quarantine``), so bad dates, hours and values are reported
-    rather than silently becoming NULL keys.
+    The stored table also keeps the raw text of the date, hour and
+    measurement, so the quarantine report (``<folder>/quarantine``, rows that
+    cannot join the aligned tables, with reasons) is read from it instead of
+    deduplicating the raw rows a second time.  Readers of R select its eleven
+    columns and Parquet skips the rest.
     """
     folder = folder or scratch_folder(spark, "readings")
-    readings = ingest_readings(raw)
-    bad = quarantine_bad_readings(raw)
+    typed = typed_with_source_text(clean_raw(raw))
     if years is not None:
         years = sorted({int(y) for y in years})
-        readings = readings.where(F.col("source_year").isin(*years))
-        bad = bad.where(F.col("source_year").isin(*years))
-    overwrite_table(readings, f"{folder}/readings")
-    overwrite_table(bad, f"{folder}/quarantine")
-    return read_or_empty(spark, f"{folder}/readings", readings.schema).select(*READINGS_COLUMNS)
+        typed = typed.where(F.col("source_year").isin(*years))
+    overwrite_table(typed, f"{folder}/readings")
+    stored = read_or_empty(spark, f"{folder}/readings", typed.schema)
+    overwrite_table(quarantine_from_typed(stored), f"{folder}/quarantine")
+    return stored.select(*READINGS_COLUMNS)
 
 
 def validate_daily(readings: DataFrame, staged: DataFrame, family: str,

@@ -88,13 +88,39 @@ def select_year_files(listing: DataFrame, years) -> DataFrame:
     return tagged.where(F.col("accepted") & F.col("source_year").isin(*years)).drop("accepted")
 
 
-def tag_source(raw: DataFrame, name_col: str = "file_name") -> DataFrame:
-    """Keep rows of accepted objects and add their ``code`` and ``source_year``."""
+NAME_TABLE_LIMIT = 100_000
+
+
+def accepted_names(raw: DataFrame, name_col: str = "file_name") -> DataFrame:
+    """Distinct accepted object names with their code and source year."""
     accepted, code, year, _ = file_name_fields(name_col)
     return (
-        raw.withColumn("_accepted", accepted)
+        raw.select(name_col).distinct()
+        .select(name_col, accepted.alias("_accepted"), code.alias("code"), year.alias("source_year"))
         .where("_accepted")
-        .withColumn("code", code)
-        .withColumn("source_year", year)
         .drop("_accepted")
     )
+
+
+def tag_source(raw: DataFrame, name_col: str = "file_name") -> DataFrame:
+    """Keep rows of accepted objects and add their ``code`` and ``source_year``.
+
+    The rule depends only on the object name, so it is evaluated once per
+    distinct name.  There is one name per object, so the parsed names form a
+    small table; when it holds at most ``NAME_TABLE_LIMIT`` names it is
+    brought back as a local table and broadcast, and each row costs a single
+    hash probe.  (Joining the parsed names as a plan would let the optimizer
+    copy the whole rule back onto every row as an inferred filter.)  Beyond
+    the limit the rule is evaluated per row.
+    """
+    names = accepted_names(raw, name_col)
+    rows = names.limit(NAME_TABLE_LIMIT + 1).collect()
+    if len(rows) > NAME_TABLE_LIMIT:
+        accepted, code, year, _ = file_name_fields(name_col)
+        return (
+            raw.withColumn("_accepted", accepted).where("_accepted")
+            .withColumn("code", code).withColumn("source_year", year).drop("_accepted")
+        )
+    spark = raw.sparkSession
+    local = spark.createDataFrame(rows, f"`{name_col}` string, code string, source_year int")
+    return raw.join(F.broadcast(local), name_col)
