@@ -26,3 +26,17 @@ def export_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()
+
+
+def read_jdbc(spark, url: str, table: str, properties: dict[str, str] | None = None,
+              predicates: list[str] | None = None):
+    """A table of a relational database as a DataFrame.
+
+    ``predicates`` (one WHERE clause per partition, for example one per year)
+    split the read into parallel queries; filters on the result are pushed
+    into each query by Spark.
+    """
+    props = dict(properties or {})
+    if predicates:
+        return spark.read.jdbc(url, table, predicates=predicates, properties=props)
+    return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**props).load()

@@ -39,6 +39,11 @@ def read_daily(spark: SparkSession, path: str, family: str) -> DataFrame:
     return df.select(*daily_columns(family))
 
 
+def order_by_record_id(df: DataFrame, id_col: str) -> DataFrame:
+    """Rows range-partitioned and sorted by record id, so stored files follow id order."""
+    return df.repartitionByRange(id_col).sortWithinPartitions(id_col)
+
+
 def publish(spark: SparkSession, staging: str, published: str, family: str) -> DataFrame:
     """Replace the published table with staging, ids included, then empty staging.
 
@@ -49,7 +54,8 @@ def publish(spark: SparkSession, staging: str, published: str, family: str) -> D
     staged = read_daily(spark, staging, family)
     if staged.limit(1).count() == 0:
         return read_daily(spark, published, family)
-    overwrite_table(staged, published)
+    id_col = daily_columns(family)[0]
+    overwrite_table(order_by_record_id(staged, id_col), published)
     empty = spark.createDataFrame([], staged.schema)
     overwrite_table(empty, staging)
     return read_daily(spark, published, family)
