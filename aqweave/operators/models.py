@@ -22,6 +22,11 @@ def pollutant_measures(family: str) -> tuple[str, ...]:
     return tuple(f"{catalog.COLUMN_OF[c]}_avg" for c in catalog.codes_of(family))
 
 
+def _pearson(x, y):
+    """Pearson correlation that gives NULL, not an error, when a side is constant."""
+    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+
+
 def _pair_stats(daily: DataFrame, family: str, group) -> DataFrame:
     aggs = []
     for p in pollutant_measures(family):
@@ -30,7 +35,7 @@ def _pair_stats(daily: DataFrame, family: str, group) -> DataFrame:
             tag = f"{p}|{w}"
             aggs += [
                 F.count(F.when(both, F.lit(1))).alias(f"n|{tag}"),
-                F.corr(F.when(both, F.col(p)), F.when(both, F.col(w))).alias(f"r|{tag}"),
+                _pearson(F.when(both, F.col(p)), F.when(both, F.col(w))).alias(f"r|{tag}"),
                 F.min(F.when(both, F.col(p))).alias(f"pmin|{tag}"),
                 F.max(F.when(both, F.col(p))).alias(f"pmax|{tag}"),
                 F.min(F.when(both, F.col(w))).alias(f"wmin|{tag}"),
