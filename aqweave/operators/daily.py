@@ -95,6 +95,38 @@ def daily_joined(readings: DataFrame, family: str, years=None) -> DataFrame:
     )
 
 
+def daily_joined_pair(readings: DataFrame, years=None) -> tuple[DataFrame, DataFrame]:
+    """Both daily joined tables (gases, particulates) from one shared aggregation.
+
+    One grouping over all eleven codes computes every daily mean and three
+    presence flags; each table keeps the site-days where weather and its
+    family are present.  Used together in one plan, the two tables share a
+    single shuffle of R.
+    """
+    if years is not None:
+        readings = readings.where(F.col("source_year").isin(*sorted({int(y) for y in years})))
+    flags = {fam: F.bool_or(F.col("code").isin(*catalog.codes_of(fam))).alias(f"_has_{fam}")
+             for fam in catalog.FAMILIES}
+    shared = (
+        readings.where(F.col("code").isin(*catalog.CODES) & not_null(*catalog.DAILY_KEY))
+        .groupBy(*catalog.DAILY_KEY)
+        .agg(*[_mean_of(c) for c in catalog.CODES], *flags.values())
+    )
+    out = []
+    for family in ("gases", "particulates"):
+        out.append(
+            shared.where(F.col("_has_weather") & F.col(f"_has_{family}")).select(
+                "source_year", "state_name", "county_name",
+                F.col("site_num").try_cast("int").alias("site_num"),
+                "date_GMT",
+                *joined_measure_columns(family),
+                F.year("date_GMT").alias("GMT_year"),
+                F.month("date_GMT").alias("GMT_month"),
+            )
+        )
+    return out[0], out[1]
+
+
 def daily_by_coordinates(readings: DataFrame, family: str) -> DataFrame:
     """Daily weather and one family keyed by coordinates (without record ids).
 

@@ -274,38 +274,29 @@ def particulate_trend(spark: SparkSession, base: str) -> DataFrame:
 
 
 def county_trends_all(spark: SparkSession, base: str) -> DataFrame:
-    r = _r(spark, base)
-    return trends.county_trends_all(daily.daily_joined(r, "gases"), daily.daily_joined(r, "particulates"),
-                                    load_table(spark, base, "parameter_catalog"))
+    gases, particulates = daily.daily_joined_pair(_r(spark, base))
+    return trends.county_trends_all(gases, particulates, load_table(spark, base, "parameter_catalog"))
 
 
 def worst_counties_topk(spark: SparkSession, base: str) -> DataFrame:
-    r = _r(spark, base)
-    return trends.worst_counties_topk(daily.daily_joined(r, "gases"), daily.daily_joined(r, "particulates"),
-                                      LEAGUE_LABEL, LEAGUE_YEAR, LEAGUE_K)
+    gases, particulates = daily.daily_joined_pair(_r(spark, base))
+    return trends.worst_counties_topk(gases, particulates, LEAGUE_LABEL, LEAGUE_YEAR, LEAGUE_K)
 
 
 def pollutant_weather_correlation(spark: SparkSession, base: str) -> DataFrame:
-    r = _r(spark, base)
-    return models.pollutant_weather_correlation(daily.daily_joined(r, "gases"),
-                                                daily.daily_joined(r, "particulates"))
+    return models.pollutant_weather_correlation(*daily.daily_joined_pair(_r(spark, base)))
 
 
 def pollutant_by_weather_band(spark: SparkSession, base: str) -> DataFrame:
-    r = _r(spark, base)
-    return models.pollutant_by_weather_band(daily.daily_joined(r, "gases"),
-                                            daily.daily_joined(r, "particulates"))
+    return models.pollutant_by_weather_band(*daily.daily_joined_pair(_r(spark, base)))
 
 
 def pollutant_weather_regression(spark: SparkSession, base: str) -> DataFrame:
-    r = _r(spark, base)
-    return models.pollutant_weather_regression(spark, daily.daily_joined(r, "gases"),
-                                               daily.daily_joined(r, "particulates"))
+    return models.pollutant_weather_regression(spark, *daily.daily_joined_pair(_r(spark, base)))
 
 
 def next_day_forecast(spark: SparkSession, base: str) -> DataFrame:
-    r = _r(spark, base)
-    return models.next_day_forecast(daily.daily_joined(r, "gases"), daily.daily_joined(r, "particulates"))
+    return models.next_day_forecast(*daily.daily_joined_pair(_r(spark, base)))
 
 
 # Stored-table cycles.
