@@ -151,3 +151,59 @@ def source_year_overlap(readings: DataFrame) -> DataFrame:
         )
         .where(F.size("source_years") > 1)
     )
+
+
+def coordinate_drift(readings: DataFrame) -> DataFrame:
+    """Sites that reported more than one coordinate pair, with when each pair was used.
+
+    One row per site and non-NULL coordinate pair, for sites with at least two
+    pairs: the pair's first and last GMT day, its rows, and ``pair_order``
+    (1 for the pair first seen, ties broken by latitude then longitude).  A
+    first aggregation per site and pair collapses the rows, so the window
+    runs over a site's few pairs.
+    """
+    site = ["state_name", "county_name", "site_num"]
+    pairs = (
+        readings.where(not_null(*site, "latitude", "longitude"))
+        .groupBy(*site, "latitude", "longitude")
+        .agg(
+            F.min("date_GMT").alias("first_day"),
+            F.max("date_GMT").alias("last_day"),
+            F.count(F.lit(1)).alias("readings"),
+        )
+    )
+    w = Window.partitionBy(*site)
+    ordered = Window.partitionBy(*site).orderBy(
+        F.col("first_day").asc_nulls_last(), "latitude", "longitude")
+    return (
+        pairs.withColumn("_pairs", F.count(F.lit(1)).over(w))
+        .where(F.col("_pairs") > 1)
+        .withColumn("pair_order", F.row_number().over(ordered).cast("int"))
+        .select(*site, "latitude", "longitude", "first_day", "last_day", "readings", "pair_order")
+    )
+
+
+def reporting_gaps(readings: DataFrame) -> DataFrame:
+    """Runs of GMT days without any usable value, per code and site, between reporting days.
+
+    A gap lies strictly between two consecutive days on which the site
+    reported a non-NULL value of the code; ``days`` is its length.  Gaps
+    before the first and after the last reporting day are not counted.  The
+    window runs over one site's distinct reporting days for one code.
+    """
+    site = ["code", "state_name", "county_name", "site_num"]
+    days = (
+        readings.where(not_null(*site, "date_GMT", "value"))
+        .select(*site, "date_GMT").distinct()
+    )
+    prev = F.lag("date_GMT").over(Window.partitionBy(*site).orderBy("date_GMT"))
+    return (
+        days.withColumn("_prev", prev)
+        .where(F.datediff("date_GMT", "_prev") > 1)
+        .select(
+            *site,
+            F.date_add("_prev", 1).alias("gap_start"),
+            F.date_sub("date_GMT", 1).alias("gap_end"),
+            (F.datediff("date_GMT", "_prev") - 1).cast("int").alias("days"),
+        )
+    )

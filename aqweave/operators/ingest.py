@@ -168,18 +168,18 @@ def latest_revision_readings(raw: DataFrame) -> DataFrame:
 
     A reading is identified by code, source year, site codes, parameter, POC,
     GMT day and hour (exact text).  Rows with the latest ``date_of_last_change``
-    stay (a NULL date loses to any date; all-NULL keeps all), then repeats
-    across objects count once.  The window groups one reading's versions, a
-    handful of rows, so no group can grow with the data.
+    stay (a NULL date loses to any date; all-NULL keeps all), and repeats
+    across objects count once.  Exact repeats are removed first, a partial
+    aggregation that collapses any number of copies map-side, so the window
+    then sees only a reading's distinct versions.
     """
     from pyspark.sql import Window
 
-    tagged = tag_source(raw).select("code", "source_year", *catalog.RAW_COLUMNS)
+    distinct_rows = dedup_readings(raw)
     changed = strict_date("date_of_last_change")
     latest = F.max(changed).over(Window.partitionBy(*catalog.READING_ID_COLUMNS))
     return (
-        tagged.withColumn("_latest", latest)
+        distinct_rows.withColumn("_latest", latest)
         .where(F.col("_latest").isNull() | (changed == F.col("_latest")))
         .drop("_latest")
-        .distinct()
     )

@@ -97,6 +97,14 @@ def source_year_overlap(spark: SparkSession, base: str) -> DataFrame:
     return audits.source_year_overlap(_r(spark, base))
 
 
+def coordinate_drift(spark: SparkSession, base: str) -> DataFrame:
+    return audits.coordinate_drift(_r(spark, base))
+
+
+def reporting_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return audits.reporting_gaps(_r(spark, base))
+
+
 # Daily alignment.
 
 def daily_mean(spark: SparkSession, base: str) -> DataFrame:
