@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aqweave.session import checkpoint_root
+
 PARTITION = "source_year"
 
 
@@ -55,6 +57,10 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
+def _quoted(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def _empty_years(spark: SparkSession, path: str, schema: T.StructType, years) -> None:
     name = f"aqweave_target_{uuid.uuid4().hex}"
     data_cols = [f for f in schema.fields if f.name != PARTITION]
@@ -62,7 +68,7 @@ def _empty_years(spark: SparkSession, path: str, schema: T.StructType, years) ->
     part_type = schema[PARTITION].dataType.simpleString()
     spark.sql(
         f"CREATE TABLE {name} ({ddl}, `{PARTITION}` {part_type}) USING parquet "
-        f"PARTITIONED BY (`{PARTITION}`) LOCATION '{path}'"
+        f"PARTITIONED BY (`{PARTITION}`) LOCATION '{_quoted(path)}'"
     )
     try:
         select_list = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data_cols)
@@ -79,9 +85,14 @@ def replace_years(spark: SparkSession, df: DataFrame, path: str, years) -> None:
     """Make the rows of ``years`` in the table at ``path`` exactly the rows of ``df``.
 
     ``df`` must hold only rows of ``years``.  Other years stay as stored; a
-    year of ``years`` without rows in ``df`` ends up empty.
+    year of ``years`` without rows in ``df`` ends up empty.  The rows are
+    checkpointed to the shared checkpoint folder first, so finding the years
+    they hold and writing them read one materialised copy instead of
+    computing ``df`` twice.
     """
     years = sorted({int(y) for y in years})
+    checkpoint_root(spark)
+    df = df.checkpoint(eager=True)
     written = present_years(df)
     stray = set(written) - set(years)
     if stray:
