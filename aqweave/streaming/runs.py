@@ -18,18 +18,21 @@ SOURCE_GLOB = "hourly_readings*.parquet"
 
 
 def stream_ingest_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest raw rows as a stream into R, each distinct row once across restarts."""
     folder = scratch_folder(spark, "stream_ingest")
     jobs.start_ingest(spark, base, folder, glob=SOURCE_GLOB).awaitTermination()
     return jobs.readings_of(spark, f"{folder}/rows")
 
 
 def stream_daily_means(spark: SparkSession, base: str) -> DataFrame:
+    """Keep per-site daily means current as rows arrive, including late rows for reported days."""
     folder = scratch_folder(spark, "stream_daily_means")
     jobs.start_daily_means(spark, base, folder, glob=SOURCE_GLOB).awaitTermination()
     return jobs.stored_daily_means(spark, folder)
 
 
 def stream_threshold_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Raise hourly limit alerts as rows arrive, each alert once even across restarts."""
     folder = scratch_folder(spark, "stream_alerts")
     limits = load_table(spark, base, "alert_limits")
     jobs.start_threshold_alerts(spark, base, limits, folder, glob=SOURCE_GLOB).awaitTermination()
@@ -37,6 +40,7 @@ def stream_threshold_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_hourly_gases_weather(spark: SparkSession, base: str) -> DataFrame:
+    """Keep the hourly weather-and-gas table current as rows arrive."""
     folder = scratch_folder(spark, "stream_hourly")
     jobs.start_hourly_gases_weather(spark, base, folder, glob=SOURCE_GLOB).awaitTermination()
     return jobs.stored_hourly_gases_weather(spark, folder)
