@@ -15,6 +15,11 @@ _ROOT = Path(__file__).parent
 _PRELUDE = _ROOT / "sources" / "readings.sql"
 
 
+# Statements ending in this suffix state a job's rows without its record ids,
+# which no statement can predict; they are used by the tests only.
+ROWS_SUFFIX = "_rows"
+
+
 def _files() -> dict[str, Path]:
     found = {}
     for path in sorted(_ROOT.glob("*/*.sql")):
@@ -37,4 +42,10 @@ def statement(name: str) -> str:
 
 
 def all_statements() -> dict[str, str]:
-    return {name: statement(name) for name in _files()}
+    """Statements of whole job results, by job name."""
+    return {name: statement(name) for name in _files() if not name.endswith(ROWS_SUFFIX)}
+
+
+def row_statements() -> dict[str, str]:
+    """Statements of job rows without record ids, by job name."""
+    return {name[: -len(ROWS_SUFFIX)]: statement(name) for name in _files() if name.endswith(ROWS_SUFFIX)}
