@@ -16,7 +16,7 @@ from aqweave.plans import jobs, publish
 from aqweave.plans.record_ids import assign_record_ids
 from aqweave.session import scratch_folder
 from aqweave.sources import file_names
-from aqweave.sources.archives import bad_archives, scan_zip
+from aqweave.sources.archives import bad_archives, unpack_archives
 from aqweave.sources.tables import load_table
 
 # Default county of the trend charts, and the league table's defaults.
@@ -66,7 +66,7 @@ def ingest_zip_archives(spark: SparkSession, base: str) -> DataFrame:
     archives = load_table(spark, base, "hourly_archives")
     folder = scratch_folder(spark, "ingest_zip")
     bad_archives(archives).write.mode("overwrite").parquet(f"{folder}/bad_archives")
-    return jobs.materialize_readings(spark, scan_zip(archives), folder)
+    return jobs.materialize_readings(spark, unpack_archives(archives, f"{folder}/unpacked"), folder)
 
 
 def dedup_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -378,5 +378,5 @@ def monthly_refresh_cycle(spark: SparkSession, base: str) -> DataFrame:
     folder = scratch_folder(spark, "monthly_cycle_tables")
     staging = {f: f"{folder}/staging/{f}" for f in ("gases", "particulates")}
     published = {f: f"{folder}/published/{f}" for f in ("gases", "particulates")}
-    archives = scan_zip(load_table(spark, base, "hourly_archives"))
+    archives = unpack_archives(load_table(spark, base, "hourly_archives"), f"{folder}/unpacked")
     return publish.monthly_refresh_cycle(spark, _raw(spark, base), archives, staging, published)

@@ -110,3 +110,13 @@ def bad_archives(archives: DataFrame) -> DataFrame:
         archives.select("path", "length", _zip_problem("content").alias("problem"))
         .where(F.col("problem").isNotNull())
     )
+
+
+def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
+    """Unzip every archive once into a stored raw table at ``folder`` and return it.
+
+    Later steps (the object-name rule, repeat removal) read the stored rows
+    instead of opening the archives again.
+    """
+    scan_zip(archives).write.mode("overwrite").parquet(folder)
+    return archives.sparkSession.read.schema(RAW_ROW_SCHEMA).parquet(folder)
