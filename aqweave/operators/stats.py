@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aqweave import catalog
 from aqweave.functions.calendar import days_in_month, month_start, week_start
 from aqweave.operators.daily import not_null
 

@@ -22,7 +22,7 @@ from aqweave.operators.ingest import (
 )
 from aqweave.plans.record_ids import assign_record_ids, assign_unique_ids
 from aqweave.plans.storage import (
-    max_id, overwrite_table, present_years, read_or_empty, read_table, replace_years,
+    max_id, overwrite_table, read_or_empty, read_table, replace_years,
 )
 from aqweave.session import scratch_folder
 
@@ -166,5 +166,5 @@ def hourly_job(spark: SparkSession, raw: DataFrame, path: str, family: str, year
 
 __all__ = [
     "daily_job", "hourly_job", "load_daily", "load_hourly", "materialize_readings",
-    "write_readings", "validate_daily", "ValidationError", "present_years",
+    "write_readings", "validate_daily", "ValidationError",
 ]
