@@ -105,3 +105,13 @@ def test_daily_mean_counts_instruments_once_each(readings):
 def test_quarantine_reasons(raw_csv):
     rows = quarantine_bad_readings(raw_csv).collect()
     assert sorted(r.reasons for r in rows) == [["null_county"], ["null_county"]]
+
+
+def test_reordered_csv_columns_fail_loudly(spark, tmp_path):
+    from aqweave import catalog
+    from tests.fixtures import csv_text, golden_records
+    recs = [rec for code, rec in golden_records() if code == "TEMP"]
+    path = tmp_path / "hourly_TEMP_1999.csv"
+    path.write_text(csv_text(recs, list(reversed(catalog.RAW_COLUMNS))), encoding="utf-8")
+    with pytest.raises(Exception):
+        scan_csv(spark, str(tmp_path)).collect()
