@@ -29,7 +29,7 @@ from aqweave.operators.ingest import type_readings
 from aqweave.operators.warnings import hourly_exceedances
 from aqweave.plans.jobs import hourly_columns, load_hourly
 from aqweave.plans.storage import read_table
-from aqweave.streaming.row_store import RAW_TABLE_SCHEMA, append_batch, stored_rows
+from aqweave.streaming.row_store import RAW_TABLE_SCHEMA, append_batch, stored_rows, touched
 
 DAILY_MEANS_DDL = (
     "code string, state_name string, county_name string, site_num string, date_GMT date, "
@@ -84,12 +84,9 @@ def start_daily_means(spark, source, folder, available_now=True, files_per_batch
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = append_batch(spark, batch, store, batch_id)
-        touched = added.select("code", "source_year").distinct().collect()
-        if not touched:
+        pairs, n = touched(added)
+        if not n:
             return
-        pairs = F.lit(False)
-        for code, year in touched:
-            pairs = pairs | ((F.col("code") == code) & (F.col("source_year") == year))
         recomputed = daily_mean(readings_of(spark, store).where(pairs))
         (
             recomputed.write.mode("overwrite")

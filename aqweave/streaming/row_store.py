@@ -9,8 +9,8 @@ never counts twice.  The batch's new rows are written to the partition
 restart recomputes the same rows against the same earlier batches and
 rewrites the same partition, so nothing is lost or doubled.
 
-Only the history of the source years a batch touches is read, by partition
-pruning on ``source_year``.
+The history is partitioned by source year, code and batch id, and a batch
+reads only the (source year, code) partitions it touches.
 """
 
 from __future__ import annotations
@@ -48,14 +48,27 @@ def read_store(spark: SparkSession, store: str) -> DataFrame | None:
     return read_table(spark, store, STORE_SCHEMA)
 
 
+def touched(df: DataFrame):
+    """Predicate selecting the (code, source year) pairs present in ``df``.
+
+    The pairs are few (codes times years), so they are collected and turned
+    into a partition filter.
+    """
+    pairs = df.select("code", "source_year").distinct().collect()
+    cond = F.lit(False)
+    for code, year in pairs:
+        cond = cond | ((F.col("code") == code) & (F.col("source_year") == year))
+    return cond, len(pairs)
+
+
 def new_rows(spark: SparkSession, raw_batch: DataFrame, store: str, batch_id: int) -> DataFrame:
     """Rows of the batch that no earlier batch stored."""
     batch = clean_batch(raw_batch)
     history = read_store(spark, store)
     if history is None:
         return batch
-    years = [r[0] for r in batch.select("source_year").distinct().collect()]
-    earlier = history.where((F.col("batch_id") < batch_id) & F.col("source_year").isin(*years))
+    cond, _ = touched(batch)
+    earlier = history.where((F.col("batch_id") < batch_id) & cond)
     cond = [batch["_row_hash"] == earlier["_row_hash"]]
     cond += [batch[c].eqNullSafe(earlier[c]) for c in ROW_COLUMNS]
     return batch.join(earlier, cond, "left_anti")
@@ -68,7 +81,7 @@ def append_batch(spark: SparkSession, raw_batch: DataFrame, store: str, batch_id
         rows.select(*[f.name for f in STORE_SCHEMA.fields])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_year", "batch_id")
+        .partitionBy("source_year", "code", "batch_id")
         .parquet(store)
     )
     return read_store(spark, store).where(F.col("batch_id") == int(batch_id))
