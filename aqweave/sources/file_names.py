@@ -111,16 +111,17 @@ def tag_source(raw: DataFrame, name_col: str = "file_name") -> DataFrame:
     brought back as a local table and broadcast, and each row costs a single
     hash probe.  (Joining the parsed names as a plan would let the optimizer
     copy the whole rule back onto every row as an inferred filter.)  Beyond
-    the limit the rule is evaluated per row.
+    the limit the parsed names are checkpointed to the shared checkpoint
+    folder, which also hides the rule from the optimizer, and joined with
+    whatever strategy their measured size allows.
     """
     names = accepted_names(raw, name_col)
     rows = names.limit(NAME_TABLE_LIMIT + 1).collect()
-    if len(rows) > NAME_TABLE_LIMIT:
-        accepted, code, year, _ = file_name_fields(name_col)
-        return (
-            raw.withColumn("_accepted", accepted).where("_accepted")
-            .withColumn("code", code).withColumn("source_year", year).drop("_accepted")
-        )
     spark = raw.sparkSession
+    if len(rows) > NAME_TABLE_LIMIT:
+        from aqweave.session import checkpoint_root
+
+        checkpoint_root(spark)
+        return raw.join(names.checkpoint(eager=True), name_col)
     local = spark.createDataFrame(rows, f"`{name_col}` string, code string, source_year int")
     return raw.join(F.broadcast(local), name_col)
