@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqweave import catalog
-from aqweave.operators.contracts import check_columns, check_unique, key_violations
+from aqweave.operators.table_rules import check_columns, check_unique, key_violations
 from aqweave.operators.daily import daily_by_coordinates, daily_joined
 from aqweave.operators.hourly import hourly_joined
 from aqweave.operators.ingest import (

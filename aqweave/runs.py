@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aqweave.operators import audits, contracts, daily, hourly, ingest, models, stats, trends, warnings
+from aqweave.operators import audits, daily, hourly, ingest, models, stats, table_rules, trends, warnings
 from aqweave.plans import jobs, publish
 from aqweave.plans.record_ids import assign_record_ids
 from aqweave.session import scratch_folder
@@ -183,13 +183,13 @@ def assign_record_ids_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def check_columns(spark: SparkSession, base: str) -> DataFrame:
     """Report key values that would break the stored tables' NOT NULL and length rules, with reasons."""
-    return contracts.check_columns(_r(spark, base))
+    return table_rules.check_columns(_r(spark, base))
 
 
 def check_unique(spark: SparkSession, base: str) -> DataFrame:
     """Find repeats of the coordinate-keyed daily tables' natural key (latitude, longitude, GMT date)."""
     r = _r(spark, base)
-    return contracts.check_unique({
+    return table_rules.check_unique({
         "gases": daily.daily_by_coordinates(r, "gases"),
         "particulates": daily.daily_by_coordinates(r, "particulates"),
     })
@@ -197,7 +197,7 @@ def check_unique(spark: SparkSession, base: str) -> DataFrame:
 
 def conform_for_export(spark: SparkSession, base: str) -> DataFrame:
     """Coerce the coordinate-keyed gas table to the stored types and precision before export."""
-    return contracts.conform_for_export(_by_coordinates(spark, base, "gases"), "gases")
+    return table_rules.conform_for_export(_by_coordinates(spark, base, "gases"), "gases")
 
 
 # Hourly alignment.
