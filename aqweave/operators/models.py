@@ -193,9 +193,13 @@ def next_day_forecast(daily_gases: DataFrame, daily_particulates: DataFrame,
     # Two source years can give two rows for one site-day; pool them first.
     per_day = values.groupBy(*site, "pollutant", "date_GMT").agg(
         F.avg("value").alias("value"), *[F.avg(w).alias(w) for w in WEATHER_MEASURES])
-    latest = per_day.groupBy(*site, "pollutant").agg(F.max("date_GMT").alias("last_day"))
+    # The latest day per site and pollutant is a window over the same partitioning
+    # the fit below groups by, so no join and no extra shuffle are needed.
+    from pyspark.sql import Window
+
+    last = F.max("date_GMT").over(Window.partitionBy(*site, "pollutant"))
     recent = (
-        per_day.join(latest, [*site, "pollutant"])
+        per_day.withColumn("last_day", last)
         .where(F.col("date_GMT") > F.date_sub("last_day", window_days))
         .withColumn("_t", F.datediff("date_GMT", "last_day").cast("double"))
     )
