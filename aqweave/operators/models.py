@@ -27,45 +27,43 @@ def _pearson(x, y):
     return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
 
 
-def _pair_stats(daily: DataFrame, family: str, group) -> DataFrame:
-    aggs = []
-    for p in pollutant_measures(family):
-        for w in WEATHER_MEASURES:
-            both = F.col(p).isNotNull() & F.col(w).isNotNull()
-            tag = f"{p}|{w}"
-            aggs += [
-                F.count(F.when(both, F.lit(1))).alias(f"n|{tag}"),
-                _pearson(F.when(both, F.col(p)), F.when(both, F.col(w))).alias(f"r|{tag}"),
-                F.min(F.when(both, F.col(p))).alias(f"pmin|{tag}"),
-                F.max(F.when(both, F.col(p))).alias(f"pmax|{tag}"),
-                F.min(F.when(both, F.col(w))).alias(f"wmin|{tag}"),
-                F.max(F.when(both, F.col(w))).alias(f"wmax|{tag}"),
-            ]
-    wide = daily.groupBy(*group).agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(p).alias("pollutant"), F.lit(w).alias("weather"),
-            F.col(f"`n|{p}|{w}`").alias("n"), F.col(f"`r|{p}|{w}`").alias("r"),
-            (F.col(f"`pmin|{p}|{w}`") < F.col(f"`pmax|{p}|{w}`")).alias("p_varies"),
-            (F.col(f"`wmin|{p}|{w}`") < F.col(f"`wmax|{p}|{w}`")).alias("w_varies"),
-        )
+def _pairs(daily: DataFrame, family: str, group) -> DataFrame:
+    """One row per site-day and (pollutant, weather) pair where both values are present.
+
+    Turning the pairs into rows keeps the following aggregation narrow (a few
+    aggregates per group instead of hundreds in one row), so it stays inside
+    whole-stage code generation; partial aggregation then collapses each
+    pair per task before the shuffle.
+    """
+    structs = [
+        F.struct(F.lit(p).alias("pollutant"), F.lit(w).alias("weather"),
+                 F.col(p).alias("x"), F.col(w).alias("y"))
         for p in pollutant_measures(family) for w in WEATHER_MEASURES
     ]
-    return wide.select(*group, F.explode(F.array(*rows)).alias("_s")).select(*group, "_s.*")
+    return (
+        daily.select(*group, F.explode(F.array(*structs)).alias("_s"))
+        .select(*group, "_s.*")
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    )
 
 
 def pollutant_weather_correlation(daily_gases: DataFrame, daily_particulates: DataFrame) -> DataFrame:
     """Pearson correlation of each pollutant with each weather mean per site.
 
     ``n`` counts site-day rows where both are non-NULL; ``r`` is NULL when
-    ``n`` < 3 or either side is constant.  Rows with ``n`` = 0 are left out.
+    ``n`` < 3 or either side is constant.  Pairs without such rows are left out.
     """
     group = ["state_name", "county_name", "site_num"]
-    parts = [_pair_stats(daily_gases, "gases", group), _pair_stats(daily_particulates, "particulates", group)]
-    stats = parts[0].unionByName(parts[1])
-    return stats.where(F.col("n") > 0).select(
+    pairs = _pairs(daily_gases, "gases", group).unionByName(_pairs(daily_particulates, "particulates", group))
+    stats = pairs.groupBy(*group, "pollutant", "weather").agg(
+        F.count(F.lit(1)).alias("n"),
+        _pearson(F.col("x"), F.col("y")).alias("_r"),
+        (F.min("x") < F.max("x")).alias("_x_varies"),
+        (F.min("y") < F.max("y")).alias("_y_varies"),
+    )
+    return stats.select(
         *group, "pollutant", "weather", "n",
-        F.when((F.col("n") >= 3) & F.col("p_varies") & F.col("w_varies"), F.col("r")).alias("r"),
+        F.when((F.col("n") >= 3) & F.col("_x_varies") & F.col("_y_varies"), F.col("_r")).alias("r"),
     )
 
 
