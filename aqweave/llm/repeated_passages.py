@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from aqweave.llm.batches import flat, list_lengths, lists, slices, utf8
 from aqweave.llm.exchange import bucket_count, by_bucket, to_buckets
-from aqweave.llm.words import stretch_hashes, words_of
+from aqweave.llm.words import mixed, stretch_hashes, words_of
 
 ENTRIES = "bucket int, known boolean, hashes array<long>, rows array<long>, row_counts array<int>, starts array<int>, counts array<int>"
+PART_ENTRIES = 1000
+NO_HASHES = np.zeros(0, np.uint64)
 RANGES = "_row long, _starts array<int>, _counts array<int>"
 
 
@@ -87,7 +89,7 @@ def _entry_rows(bucket, known, hashes, rows, starts, counts, order, cuts) -> pa.
     sizes, run_sizes = np.diff(cuts), np.diff(run_cuts)
     columns = [
         pa.array(bucket.astype(np.int32)), pa.array(np.full(len(bucket), known)),
-        lists(hashes[order].view(np.int64), sizes) if len(hashes) else lists(np.zeros(0, np.int64), 0 * sizes),
+        lists(hashes[order].view(np.int64), sizes) if len(hashes) else lists(hashes.view(np.int64), 0 * sizes),
         lists(rows[runs], run_sizes), lists(np.diff(np.append(runs, len(rows))).astype(np.int32), run_sizes),
         lists(starts[order].astype(np.int32), sizes), lists(counts[order].astype(np.int32), sizes),
     ]
@@ -98,7 +100,6 @@ def _repeated(docs: DataFrame, length: int, window: int, buckets: int) -> DataFr
     """Live windows of each row whose speaker of ``length`` words occurs again somewhere."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = 0
         for batch in slices(batches):
             texts, alive = utf8(batch.column("text")), None
             if "_starts" in batch.schema.names:
@@ -117,15 +118,15 @@ def _repeated(docs: DataFrame, length: int, window: int, buckets: int) -> DataFr
             again[order[1:][same]] = again[order[:-1][same]] = True
             told = np.unique(hashes[again])
             single = ~again
-            every = [np.concatenate(x) for x in (
-                (hashes[single], told), (rows[single], np.full(len(told), -1)), (starts[single], 0 * told), (counts[single], 0 * told))]
-            every = [every[0], *(x.astype(np.int64) for x in every[1:])]
+            none = np.zeros(len(told), np.int64)
+            every = [np.concatenate((hashes[single], told)), *(np.concatenate((x[single], none)) for x in (rows, starts, counts))]
             by, cuts = by_bucket(every[0], buckets)
             yield _entry_rows(np.arange(buckets), False, *every, by, cuts)
-            if again.any():
-                turn += 1
-                bucket = np.array([(int(rows[0]) + turn) % buckets])
-                yield _entry_rows(bucket, True, np.zeros(0, np.uint64), rows[again], starts[again], counts[again], np.arange(again.sum()), np.array([0, again.sum()]))
+            if again.any():  # dealt out in even parts, as it makes no difference where they go
+                n = int(again.sum())
+                parts = min(buckets, 1 + n // PART_ENTRIES)
+                bucket = (int(hashes[0] % np.uint64(buckets)) + np.arange(parts)) % buckets
+                yield _entry_rows(bucket, True, NO_HASHES, rows[again], starts[again], counts[again], np.arange(n), np.linspace(0, n, parts + 1).astype(np.int64))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = {False: [], True: []}
@@ -142,8 +143,16 @@ def _repeated(docs: DataFrame, length: int, window: int, buckets: int) -> DataFr
             same = hashes[order[1:]] == hashes[order[:-1]]
             again = np.zeros(len(hashes), bool)
             again[order[1:][same]] = again[order[:-1][same]] = True
-            again &= rest[0] >= 0
+            again &= rest[2] > 0  # entries that only tell of a repeat stand for no window
             found.append(tuple(x[again] for x in rest))
+        if found:
+            rows, starts, counts = (np.concatenate(x) for x in zip(*found))
+            order = np.argsort(rows, kind="stable")
+            rows, starts, counts = rows[order], starts[order], counts[order]
+            yield _entry_rows(np.arange(buckets), True, NO_HASHES, rows, starts, counts, *by_bucket(mixed(rows.view(np.uint64)), buckets))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [(np.repeat(flat(b.column("rows")), flat(b.column("row_counts"))), flat(b.column("starts")), flat(b.column("counts"))) for b in batches if b.num_rows]
         if found:
             rows, starts, counts = (np.concatenate(x) for x in zip(*found))
             order = np.argsort(rows, kind="stable")
@@ -155,8 +164,8 @@ def _repeated(docs: DataFrame, length: int, window: int, buckets: int) -> DataFr
                 columns = [pa.array(rows[new[i : i + 5000]]), lists(starts[a:b], sizes[i : i + 5000]), lists(counts[a:b], sizes[i : i + 5000])]
                 yield pa.RecordBatch.from_arrays(columns, names=["_row", "_starts", "_counts"])
 
-    found = to_buckets(docs.mapInArrow(find, ENTRIES), buckets).mapInArrow(compare, RANGES)
-    return found.groupBy("_row").agg(F.flatten(F.collect_list("_starts")).alias("_starts"), F.flatten(F.collect_list("_counts")).alias("_counts"))
+    repeats = to_buckets(docs.mapInArrow(find, ENTRIES), buckets).mapInArrow(compare, ENTRIES)
+    return to_buckets(repeats, buckets).mapInArrow(gather, RANGES)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
