@@ -83,7 +83,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer_path), int(end_id).to_bytes(4, "little")
-        packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(content), write_dict_id=False)
+        shared = zstandard.ZstdCompressionDict(content)
+        shared.precompute_compress(level=LEVEL)  # once, and not for every document
+        packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared, write_dict_id=False)
         for batch in slices(batches):
             ids = [encode(text) + end for text in utf8(batch.column("text"))]
             doc_ids = batch.column("doc_id")
