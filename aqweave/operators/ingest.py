@@ -6,7 +6,7 @@ site_num, latitude, longitude, date_GMT, time_GMT, value, mdl``.
 Order of work, and why:
 
 1. The object-name rule keeps rows of hourly inputs and gives them their code
-   and source year (a cheap per-row expression, no lookup).
+   and source year (one pattern per row).
 2. The humidity and wind files hold two series each; the series filters keep
    relative humidity and wind speed.  They are pure functions of a row, so
    applying them before the repeat check gives the same rows and shuffles less.
@@ -19,7 +19,7 @@ Order of work, and why:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqweave import catalog
@@ -173,9 +173,11 @@ def latest_revision_readings(raw: DataFrame) -> DataFrame:
     aggregation that collapses any number of copies map-side, so the window
     then sees only a reading's distinct versions.
     """
-    from pyspark.sql import Window
+    return latest_versions(dedup_readings(raw))
 
-    distinct_rows = dedup_readings(raw)
+
+def latest_versions(distinct_rows: DataFrame) -> DataFrame:
+    """The rows of each reading that were revised last (see ``latest_revision_readings``)."""
     changed = strict_date("date_of_last_change")
     latest = F.max(changed).over(Window.partitionBy(*catalog.READING_ID_COLUMNS))
     return (

@@ -105,9 +105,8 @@ def worst_counties_topk(daily_gases: DataFrame, daily_particulates: DataFrame, l
     """The k counties with the highest annual mean of one pollutant in a GMT year.
 
     ``rank`` is 1 plus the number of counties with a strictly greater mean, and
-    every county tied at place k is kept.  The k-th largest mean is found with
-    a distributed top-k (per-partition heaps merged), and only counties at or
-    above it are ranked, so no step sees all counties in one task.
+    every county tied at place k is kept.  Spark keeps only the k best of each
+    partition before it ranks them together.
     """
     code = catalog.resolve_label(label, ("gases", "particulates"))
     table = daily_gases if catalog.FAMILY_OF[code] == "gases" else daily_particulates
@@ -117,19 +116,5 @@ def worst_counties_topk(daily_gases: DataFrame, daily_particulates: DataFrame, l
         .groupBy("state_name", "county_name")
         .agg(F.avg(measure).alias("annual_mean"), F.count(measure).alias("site_days"))
     )
-    if k < 1:
-        return annual.where(F.lit(False)).select(
-            F.lit(0).alias("rank"), "state_name", "county_name", "annual_mean", "site_days")
-    kth = (
-        annual.select("annual_mean").orderBy(F.desc("annual_mean")).limit(int(k))
-        .agg(F.min("annual_mean").alias("_kth"))
-        .withColumn("_k", F.lit(1))
-    )
-    top = (
-        annual.withColumn("_k", F.lit(1))
-        .join(F.broadcast(kth), "_k")
-        .where(F.col("annual_mean") >= F.col("_kth"))
-        .drop("_k", "_kth")
-    )
-    ranked = top.withColumn("rank", F.rank().over(Window.orderBy(F.desc("annual_mean"))).cast("int"))
+    ranked = annual.withColumn("rank", F.rank().over(Window.orderBy(F.desc("annual_mean")))).where(F.col("rank") <= int(k))
     return ranked.select("rank", "state_name", "county_name", "annual_mean", "site_days")
