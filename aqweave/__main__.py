@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m aqweave <job> <input folder> [--out <folder>] [--master local[8]]
+        [--run-folder <folder>]
 
 Without ``--out`` the first rows are printed; with it the result is written
 as Parquet.  ``python -m aqweave --list`` names the jobs.
@@ -31,6 +32,7 @@ def main(argv=None) -> None:
     parser.add_argument("input", nargs="?")
     parser.add_argument("--out")
     parser.add_argument("--master")
+    parser.add_argument("--run-folder", help="folder of an earlier run to resume, for jobs that can")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -41,7 +43,8 @@ def main(argv=None) -> None:
     if args.job not in jobs or not args.input:
         parser.error(f"name a job (one of --list) and an input folder; got {args.job!r}")
     spark = build_session(f"aqweave-{args.job}", master=args.master)
-    result = jobs[args.job](spark, args.input)
+    resumed = {"run_folder": args.run_folder} if args.run_folder else {}
+    result = jobs[args.job](spark, args.input, **resumed)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

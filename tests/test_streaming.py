@@ -22,6 +22,7 @@ from aqweave.operators.ingest import ingest_readings
 from aqweave.operators.warnings import hourly_exceedances
 from aqweave.sources.tables import load_table
 from aqweave.streaming import jobs
+from aqweave.streaming import runs as stream_runs
 from aqweave.streaming.row_store import append_batch, stored_rows
 
 
@@ -101,3 +102,17 @@ def test_replayed_batch_changes_nothing(spark, tmp_path, raw):
     append_batch(spark, second, store, 1)
     assert _rows(stored_rows(spark, store)) == once
     assert _rows(ingest_readings(raw)) == _rows(jobs.readings_of(spark, store))
+
+
+@pytest.mark.parametrize("name", ["stream_ingest_readings", "stream_daily_means", "stream_threshold_alerts", "stream_hourly_gases_weather"])
+def test_registered_streams_read_tables_stored_as_folders(spark, tmp_path, small_dir, chunks, name):
+    base = tmp_path / "tables"
+    (base / "hourly_readings.parquet").mkdir(parents=True)
+    _land(str(base / "hourly_readings.parquet"), chunks[:3], 0)
+    load_table(spark, small_dir, "alert_limits").write.parquet(str(base / "alert_limits.parquet"))
+    run = getattr(stream_runs, name)
+    folder = str(tmp_path / "run")
+    run(spark, str(base), folder)
+    _land(str(base / "hourly_readings.parquet"), chunks[3:], 3)
+    resumed = run(spark, str(base), folder)
+    assert resumed.count() == run(spark, small_dir).count() > 0
