@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DECIMAL_PATTERN = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+_HOUR_PATTERN = r"^\s*[0-9]+\s*:"
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -18,9 +20,10 @@ def _col(c: Column | str) -> Column:
 
 
 def finite_double(c: Column | str) -> Column:
-    """The number in a text field; empty text, NaN, infinities and junk give NULL."""
-    d = _col(c).try_cast("double")
-    return F.when(F.isnan(d) | (F.abs(d) == float("inf")), F.lit(None).cast("double")).otherwise(d)
+    """The plain decimal number in a text field; empty text, NaN, infinities and forms such as ``12.5d`` give NULL."""
+    c = _col(c)
+    d = F.when(c.rlike(_DECIMAL_PATTERN), c.try_cast("double"))
+    return F.when(F.abs(d) < float("inf"), d)
 
 
 def strict_date(c: Column | str) -> Column:
@@ -30,8 +33,9 @@ def strict_date(c: Column | str) -> Column:
 
 
 def hour_of(c: Column | str) -> Column:
-    """The integer before ``:`` in an ``HH:MM`` text (``"13:00"`` gives 13)."""
-    return F.substring_index(_col(c), ":", 1).try_cast("int")
+    """The integer before ``:`` in an ``HH:MM`` text (``"13:00"`` gives 13); NULL without a colon."""
+    c = _col(c)
+    return F.when(c.rlike(_HOUR_PATTERN), F.substring_index(c, ":", 1).try_cast("int"))
 
 
 def valid_hour(c: Column | str) -> Column:

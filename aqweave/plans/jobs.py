@@ -10,6 +10,9 @@ repeated load writes identical rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ from aqweave.plans.record_ids import assign_record_ids, assign_unique_ids
 from aqweave.plans.storage import (
     max_id, overwrite_table, read_or_empty, read_table, replace_years,
 )
-from aqweave.session import scratch_folder
+from aqweave.session import checkpoint_root, scratch_folder
 
 DAILY_ID = {"gases": "gases_rec_id", "particulates": "particulates_rec_id"}
 HOURLY_ID = {"gases": "gases_record_id", "particulates": "particulates_record_id"}
@@ -45,6 +48,18 @@ def hourly_columns(family: str) -> list[str]:
     return cols + ["GMT_year", "GMT_month", "GMT_day"]
 
 
+def _numbered_sites(spark: SparkSession, staged: DataFrame, report_folder: str) -> DataFrame:
+    """Staged rows whose site text is a number; the others are stored under ``<report_folder>/rejected``.
+
+    The staged table is checkpointed, so that reporting, checking and
+    numbering its rows read one copy.
+    """
+    checkpoint_root(spark)
+    staged = staged.checkpoint()
+    staged.where("site_num is null").write.mode("overwrite").parquet(f"{report_folder}/rejected")
+    return staged.where("site_num is not null")
+
+
 class ValidationError(RuntimeError):
     """A staged table breaks the stored tables' key rules."""
 
@@ -68,9 +83,12 @@ def materialize_readings(spark: SparkSession, raw: DataFrame, folder: str | None
     columns and Parquet skips the rest.
     """
     folder = folder or scratch_folder(spark, "readings")
-    typed = typed_with_source_text(clean_raw(raw))
     if years is not None:
         years = sorted({int(y) for y in years})
+        named = [F.col("file_name").contains(str(abs(y))) for y in years]  # lets the scan skip other years' objects
+        raw = raw.where(reduce(or_, named, F.lit(False)))
+    typed = typed_with_source_text(clean_raw(raw))
+    if years is not None:
         typed = typed.where(F.col("source_year").isin(*years))
     overwrite_table(typed, f"{folder}/readings")
     stored = read_or_empty(spark, f"{folder}/readings", typed.schema)
@@ -106,13 +124,13 @@ def load_daily(spark: SparkSession, readings: DataFrame, path: str, family: str,
     """
     id_col = DAILY_ID[family]
     if years is None:
-        staged = daily_joined(readings, family)
+        staged = _numbered_sites(spark, daily_joined(readings, family), report_folder or scratch_folder(spark, "reports"))
         validate_daily(readings, staged, family, report_folder)
         with_ids = assign_record_ids(staged, id_col, catalog.DAILY_KEY, start=1)
         overwrite_table(with_ids.select(*daily_columns(family)), path)
     else:
         years = sorted({int(y) for y in years})
-        staged = daily_joined(readings, family, years)
+        staged = _numbered_sites(spark, daily_joined(readings, family, years), report_folder or scratch_folder(spark, "reports"))
         validate_daily(readings.where(F.col("source_year").isin(*years)), staged, family, report_folder)
         stored = read_table(spark, path)
         if stored is None:

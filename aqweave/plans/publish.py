@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aqweave.plans.jobs import daily_columns, load_daily, materialize_readings
 from aqweave.plans.storage import overwrite_table, present_years, read_table
 from aqweave.session import scratch_folder
+from aqweave.sources.file_names import tag_source
 
 DAILY_DDL = {
     "gases": (
@@ -55,7 +56,7 @@ def publish(spark: SparkSession, staging: str, published: str, family: str) -> D
     if staged.limit(1).count() == 0:
         return read_daily(spark, published, family)
     id_col = daily_columns(family)[0]
-    overwrite_table(order_by_record_id(staged, id_col), published)
+    overwrite_table(order_by_record_id(staged, id_col), published, keep_order=True)
     empty = spark.createDataFrame([], staged.schema)
     overwrite_table(empty, staging)
     return read_daily(spark, published, family)
@@ -99,13 +100,13 @@ def resume_year_run(spark: SparkSession, raw: DataFrame, tables: dict[str, str],
     an unfinished one, whose partitions are simply replaced again.  Returns
     the gas table.
     """
-    work = scratch_folder(spark, "year_run")
-    readings = materialize_readings(spark, raw, work)
-    years = present_years(readings) if years is None else sorted({int(y) for y in years})
     done = finished_years(spark, progress)
+    years = present_years(tag_source(raw.select("file_name"))) if years is None else sorted({int(y) for y in years})
+    years = [year for year in years if year not in done]
+    if not years:
+        return read_daily(spark, tables["gases"], "gases")
+    readings = materialize_readings(spark, raw, scratch_folder(spark, "year_run"), years)
     for year in years:
-        if year in done:
-            continue
         for family, path in tables.items():
             load_daily(spark, readings, path, family, [year])
         (

@@ -52,9 +52,15 @@ def present_years(df: DataFrame) -> list[int]:
     return sorted(r[0] for r in df.select(PARTITION).distinct().collect() if r[0] is not None)
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace the whole table at ``path`` with ``df``, partitioned by source year."""
-    df.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+def overwrite_table(df: DataFrame, path: str, keep_order: bool = False) -> None:
+    """Replace the whole table at ``path`` with ``df``, partitioned by source year.
+
+    Rows are first brought together by year, in parts of a size that Spark
+    picks, so that the number of files follows the data and not the number of
+    tasks.  ``keep_order`` writes them as they are arranged.
+    """
+    df = df if keep_order else df.hint("rebalance", PARTITION)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION).parquet(path)
 
 
 def _quoted(text: str) -> str:

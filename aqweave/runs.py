@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aqweave.operators import audits, daily, hourly, ingest, models, stats, table_rules, trends, warnings
 from aqweave.plans import jobs, publish
 from aqweave.plans.record_ids import assign_record_ids
+from aqweave.plans.revisions import merge_revisions
 from aqweave.session import scratch_folder
 from aqweave.sources import file_names
 from aqweave.sources.archives import bad_archives, unpack_archives
@@ -76,12 +77,14 @@ def dedup_readings(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_revision_readings(spark: SparkSession, base: str) -> DataFrame:
     """Keep each hourly reading only in its most recently revised version across re-issued objects."""
-    return ingest.latest_revision_readings(_raw(spark, base))
+    return merge_revisions(spark, _raw(spark, base), scratch_folder(spark, "revisions"))
 
 
 def quarantine_bad_readings(spark: SparkSession, base: str) -> DataFrame:
     """Set aside rows that cannot join the aligned tables, with the reasons, so they can be fixed."""
-    return ingest.quarantine_bad_readings(_raw(spark, base))
+    table = scratch_folder(spark, "quarantine")
+    ingest.quarantine_bad_readings(_raw(spark, base)).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def duplicate_rows_report(spark: SparkSession, base: str) -> DataFrame:
@@ -366,9 +369,12 @@ def next_day_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 # Stored-table cycles.
 
-def resume_year_run(spark: SparkSession, base: str) -> DataFrame:
-    """Process source years one after another into both daily tables, resuming after a stop."""
-    folder = scratch_folder(spark, "year_run_tables")
+def resume_year_run(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
+    """Process source years one after another into both daily tables, resuming after a stop.
+
+    A later call with the same ``run_folder`` does only the unfinished years.
+    """
+    folder = run_folder or scratch_folder(spark, "year_run_tables")
     tables = {"gases": f"{folder}/gases", "particulates": f"{folder}/particulates"}
     return publish.resume_year_run(spark, _raw(spark, base), tables, f"{folder}/progress")
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -69,10 +70,22 @@ def _member_rows(data: bytes) -> Iterator[pd.DataFrame]:
                     yield out
 
 
+def problem_of(data: bytes | None) -> str | None:
+    """Why an archive cannot be read whole, or None if it can; every member is tested."""
+    if data is None:
+        return "no content"
+    try:
+        with zipfile.ZipFile(io.BytesIO(bytes(data))) as archive:
+            bad = archive.testzip()
+        return None if bad is None else f"corrupt member {bad}"
+    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError) as exc:
+        return f"not a readable zip archive: {exc}"
+
+
 def _unzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for data in batch["content"]:
-            if data is None or not zipfile.is_zipfile(io.BytesIO(data)):
+            if problem_of(data):
                 continue
             yield from _member_rows(bytes(data))
 
@@ -83,25 +96,15 @@ def scan_zip(archives: DataFrame) -> DataFrame:
     Output has the shape of loose raw rows: ``file_name`` (the member's name
     without folders) and the 24 text columns, bound by header title so that
     members with another column order give the same rows.  Objects that are
-    not zips and other members contribute nothing; ``bad_archives`` lists the
-    former.
+    not zips, archives with a damaged member and members of other kinds
+    contribute nothing; ``bad_archives`` lists the first two.
     """
     return archives.select("content").mapInPandas(_unzip_batches, RAW_ROW_SCHEMA)
 
 
 @F.pandas_udf(T.StringType())
 def _zip_problem(content: pd.Series) -> pd.Series:
-    def check(data):
-        if data is None:
-            return "no content"
-        try:
-            with zipfile.ZipFile(io.BytesIO(bytes(data))) as archive:
-                bad = archive.testzip()
-            return None if bad is None else f"corrupt member {bad}"
-        except zipfile.BadZipFile as exc:
-            return f"not a zip archive: {exc}"
-
-    return content.map(check)
+    return content.map(problem_of)
 
 
 def bad_archives(archives: DataFrame) -> DataFrame:

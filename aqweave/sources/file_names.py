@@ -6,8 +6,8 @@ code and a non-zero whole-number year.  The code is the second token; a second
 token ``RH`` means the humidity file ``RH_DP``, whose year is then the fourth
 token.  Extra tokens and extensions are ignored.
 
-The rule is a handful of built-in string expressions, so it runs inside the
-scan's generated code for every row and never needs a lookup table.
+The rule is one anchored pattern, applied to each row where it is read: defining a
+query runs nothing, and no table of names is built.
 """
 
 from __future__ import annotations
@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from aqweave import catalog
 
-_WHOLE_NUMBER = r"^\s*[+-]?[0-9]+\s*$"
+_OTHER_CODES = "|".join(c for c in catalog.CODES if c != catalog.HUMIDITY_CODE)
+
+#: Group 1 is the code, empty for humidity files; group 2 is the year.
+HOURLY_NAME = rf"^(?:{'|'.join(catalog.HOURLY_PREFIXES)})[^_.]*_(?:RH_[^_.]*|({_OTHER_CODES}))_\s*([+-]?[0-9]+)\s*(?:[_.]|$)"
 
 
 def _family_expr(code: Column) -> Column:
@@ -34,18 +37,10 @@ def file_name_fields(name: Column | str) -> tuple[Column, Column, Column, Column
     ``code``, ``source_year`` and ``family`` are NULL when the key is not accepted.
     """
     name = F.col(name) if isinstance(name, str) else name
-    starts = F.lit(False)
-    for prefix in catalog.HOURLY_PREFIXES:
-        starts = starts | name.startswith(prefix)
-    tokens = F.split(F.substring_index(name, ".", 1), "_")
-    second = F.get(tokens, 1)
-    is_rh = second == F.lit("RH")
-    code = F.when(is_rh, F.lit(catalog.HUMIDITY_CODE)).otherwise(second)
-    year_text = F.when(is_rh, F.get(tokens, 3)).otherwise(F.get(tokens, 2))
-    year = F.when(year_text.rlike(_WHOLE_NUMBER), F.trim(year_text).try_cast("int"))
-    accepted = F.coalesce(
-        starts & code.isin(*catalog.CODES) & year.isNotNull() & (year != 0), F.lit(False)
-    )
+    found = F.regexp_extract(name, HOURLY_NAME, 1)
+    code = F.when(found == "", F.lit(catalog.HUMIDITY_CODE)).otherwise(found)
+    year = F.regexp_extract(name, HOURLY_NAME, 2).try_cast("int")
+    accepted = F.coalesce(year != 0, F.lit(False))
     return (
         accepted,
         F.when(accepted, code),
@@ -88,40 +83,7 @@ def select_year_files(listing: DataFrame, years) -> DataFrame:
     return tagged.where(F.col("accepted") & F.col("source_year").isin(*years)).drop("accepted")
 
 
-NAME_TABLE_LIMIT = 100_000
-
-
-def accepted_names(raw: DataFrame, name_col: str = "file_name") -> DataFrame:
-    """Distinct accepted object names with their code and source year."""
-    accepted, code, year, _ = file_name_fields(name_col)
-    return (
-        raw.select(name_col).distinct()
-        .select(name_col, accepted.alias("_accepted"), code.alias("code"), year.alias("source_year"))
-        .where("_accepted")
-        .drop("_accepted")
-    )
-
-
 def tag_source(raw: DataFrame, name_col: str = "file_name") -> DataFrame:
-    """Keep rows of accepted objects and add their ``code`` and ``source_year``.
-
-    The rule depends only on the object name, so it is evaluated once per
-    distinct name.  There is one name per object, so the parsed names form a
-    small table; when it holds at most ``NAME_TABLE_LIMIT`` names it is
-    brought back as a local table and broadcast, and each row costs a single
-    hash probe.  (Joining the parsed names as a plan would let the optimizer
-    copy the whole rule back onto every row as an inferred filter.)  Beyond
-    the limit the parsed names are checkpointed to the shared checkpoint
-    folder, which also hides the rule from the optimizer, and joined with
-    whatever strategy their measured size allows.
-    """
-    names = accepted_names(raw, name_col)
-    rows = names.limit(NAME_TABLE_LIMIT + 1).collect()
-    spark = raw.sparkSession
-    if len(rows) > NAME_TABLE_LIMIT:
-        from aqweave.session import checkpoint_root
-
-        checkpoint_root(spark)
-        return raw.join(names.checkpoint(eager=True), name_col)
-    local = spark.createDataFrame(rows, f"`{name_col}` string, code string, source_year int")
-    return raw.join(F.broadcast(local), name_col)
+    """Keep rows of accepted objects and add their ``code`` and ``source_year``."""
+    accepted, code, year, _ = file_name_fields(name_col)
+    return raw.where(accepted).withColumns({"code": code, "source_year": year})
