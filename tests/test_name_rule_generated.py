@@ -1,50 +1,35 @@
-"""The object-name rule in Spark against a plain-Python statement of it, on generated names."""
+"""The object-name rule on names built from parts, so that the expected answer is known."""
 
 from __future__ import annotations
 
 import datetime as dt
-import random
+import itertools
 
 from aqweave import catalog
+from aqweave.operators.stats import weekly_stats
+from aqweave.operators.ingest import ingest_readings
 from aqweave.sources.file_names import parse_file_names
+from aqweave.sources.tables import load_table
 
-TOKENS = ["hourly", "Hourly", "HOURLY", "daily", "x/hourly", "hourlyX", "RH", "DP", "XX", "TEMP", "temp",
-          "WIND", "44201", "88101", "SPEC", "2015", "2019", "0", "-3", "+7", "20x8", " 2017", "", "v2", "000"]
-EXTS = ["", ".csv", ".csv.gz", ".bak", ".zip.part", "."]
-
-
-def python_rule(key: str):
-    if not (key.startswith("hourly") or key.startswith("Hourly")):
-        return (False, None, None, None)
-    parts = key.split(".")[0].split("_")
-    try:
-        code = parts[1]
-        if code == "RH":
-            code, year_text = "RH_DP", parts[3]
-        else:
-            year_text = parts[2]
-    except IndexError:
-        return (False, None, None, None)
-    if code not in catalog.CODES:
-        return (False, None, None, None)
-    try:
-        year = int(year_text)
-    except ValueError:
-        return (False, None, None, None)
-    if year == 0:
-        return (False, None, None, None)
-    return (True, code, year, catalog.FAMILY_OF[code])
+STARTS = {"hourly": True, "Hourly": True, "hourlyX": True, "HOURLY": False, "daily": False, "x/hourly": False, "": False}
+CODES = {"TEMP": "TEMP", "88101": "88101", "RH_DP": "RH_DP", "RH_XX": "RH_DP", "RH_": "RH_DP", "temp": None, "SPEC": None, "RH": None}
+YEARS = {"2015": 2015, " 2017": 2017, "+7": 7, "-3": -3, "0": None, "000": None, "20x8": None, "": None, "99999999999": None}
+ENDS = ["", ".csv", ".csv.gz", "_v2.csv", "_", "."]
 
 
 def test_generated_names(spark):
-    rng = random.Random(20)
-    names = set()
-    while len(names) < 600:
-        k = rng.randint(1, 5)
-        names.add("_".join(rng.choice(TOKENS) for _ in range(k)) + rng.choice(EXTS))
-    ts = dt.datetime(2020, 1, 1)
-    listing = spark.createDataFrame([(n, 1, ts, "e") for n in sorted(names)],
-                                    "object_key string, size_bytes bigint, last_modified timestamp, etag string")
+    expected = {}
+    for (start, known), (token, code), (text, year), end in itertools.product(STARTS.items(), CODES.items(), YEARS.items(), ENDS):
+        accepted = bool(known and code and year)
+        expected[f"{start}_{token}_{text}{end}"] = (accepted, code, year, catalog.FAMILY_OF[code]) if accepted else (False, None, None, None)
+    now = dt.datetime(2020, 1, 1)
+    listing = spark.createDataFrame([(n, 1, now, "e") for n in expected], "object_key string, size_bytes bigint, last_modified timestamp, etag string")
     got = {r.object_key: tuple(r)[1:] for r in parse_file_names(listing).collect()}
-    for name in names:
-        assert got[name] == python_rule(name), name
+    assert got == expected
+
+
+def test_defining_a_query_runs_no_job(spark, small_dir):
+    raw = load_table(spark, small_dir, "hourly_readings")
+    spark.sparkContext.setJobGroup("define", "define a query")
+    weekly_stats(ingest_readings(raw))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("define")

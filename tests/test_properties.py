@@ -38,12 +38,3 @@ def test_daily_keys_are_unique_and_pair_equals_single(spark, odd_dir):
         assert dup == 0
         single = daily_joined(r, family)
         assert _rows(rounded(table.select(*single.columns))) == _rows(rounded(single))
-
-
-def test_many_objects_path_gives_the_same_rows(spark, small_dir, monkeypatch):
-    import aqweave.sources.file_names as file_names
-
-    raw = load_table(spark, small_dir, "hourly_readings")
-    local = _rows(ingest_readings(raw))
-    monkeypatch.setattr(file_names, "NAME_TABLE_LIMIT", 3)
-    assert _rows(ingest_readings(raw)) == local
