@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PART = 128
 SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 # Quantifiers ending in ++ or *+ never give back what they took.  That changes no
@@ -44,6 +45,7 @@ def _found(text: Column, pattern: str, possible: Column) -> Column:
     """All matches with their place in characters; ``possible`` spares texts that cannot have any.
 
     The stretches between matches and the matches themselves take turns, so their lengths add up to the places.
+    They are added up in parts, as appending to one long array copies it each time.
     """
     none = F.array().cast(SPANS)
     turns = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
@@ -54,8 +56,17 @@ def _found(text: Column, pattern: str, possible: Column) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), turn["value"].alias("value"), F.right(turn["gap"], F.lit(24)).alias("before"))
         return F.struct(F.coalesce(end, start).alias("at"), F.when(turn["value"].isNull(), found["spans"]).otherwise(F.array_append(found["spans"], span)).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(possible, F.aggregate(turns, start, add, lambda found: found["spans"])).otherwise(none)
+    def add_part(found, part):
+        inner = F.aggregate(part, F.struct(found["at"].alias("at"), none.alias("spans")), add)
+        return F.struct(inner["at"].alias("at"), F.array_append(found["parts"], inner["spans"]).alias("parts"))
+
+    def places(turns):
+        parts = F.transform(F.sequence(F.lit(0), F.floor(F.size(turns) / PART).cast("int")), lambda i: F.slice(turns, i * PART + 1, PART))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("parts"))
+        return F.aggregate(parts, start, add_part, lambda found: F.flatten(found["parts"]))
+
+    # As the one element of an array, the matches are looked for once and not for every part.
+    return F.when(possible, F.transform(F.array(turns), places)[0]).otherwise(none)
 
 
 def _digits(value: Column) -> Column:
