@@ -131,12 +131,15 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
                 x_rest, q_rest = (np.sqrt((t[:, head:] ** 2).sum(1)) for t in (x_turned, q_turned))
                 bound = q_turned[:, :head] @ x_turned[:, :head].T + np.outer(q_rest, x_rest)
                 slack = 1e-6 * (1 + np.abs(bound).max())
-                at_q, at_x = np.nonzero((bound + slack >= least[:, None]) & (ids != query_ids[:, None]))
-                scores = np.concatenate([np.einsum("ij,ij->i", q[at_q[i : i + 50_000]], x[at_x[i : i + 50_000]]) for i in range(0, len(at_q), 50_000)] or [np.zeros(0)])
+                possible = (bound + slack >= least[:, None]) & (ids != query_ids[:, None])
+                wanted = np.flatnonzero(possible.any(0))
+                products = q @ x[wanted].T
+                at_q, at_x = np.nonzero(possible[:, wanted] & (products >= least[:, None]))
+                scores, at_x = products[at_q, at_x], wanted[at_x]
                 order = np.lexsort((ids[at_x], -scores, at_q))
                 at_q, at_x, scores = at_q[order], at_x[order], scores[order]
                 nth = np.arange(len(at_q)) - np.searchsorted(at_q, at_q)
-                kept = (nth < k) & (scores >= least[at_q])
+                kept = nth < k
                 columns = [query_ids[at_q[kept]], ids[at_x[kept]], scores[kept].astype(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 
