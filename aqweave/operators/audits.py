@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqweave import catalog
+from aqweave.functions.parsing import finite_double, strict_date
 from aqweave.operators.daily import not_null
+from aqweave.operators.ingest import series_filter
 from aqweave.sources.file_names import file_name_fields, tag_source
 
 
@@ -183,6 +187,21 @@ def coordinate_drift(readings: DataFrame) -> DataFrame:
     )
 
 
+def _gaps(days: DataFrame, who: list[str], start: str, end: str) -> DataFrame:
+    """Runs of days missing between two of the distinct ``days`` of each ``who``."""
+    prev = F.lag("date_GMT").over(Window.partitionBy(*who).orderBy("date_GMT"))
+    return (
+        days.withColumn("_prev", prev)
+        .where(F.datediff("date_GMT", "_prev") > 1)
+        .select(
+            *who,
+            F.date_add("_prev", 1).alias(start),
+            F.date_sub("date_GMT", 1).alias(end),
+            (F.datediff("date_GMT", "_prev") - 1).cast("int").alias("days"),
+        )
+    )
+
+
 def reporting_gaps(readings: DataFrame) -> DataFrame:
     """Runs of GMT days without any usable value, per code and site, between reporting days.
 
@@ -192,18 +211,51 @@ def reporting_gaps(readings: DataFrame) -> DataFrame:
     window runs over one site's distinct reporting days for one code.
     """
     site = ["code", "state_name", "county_name", "site_num"]
-    days = (
-        readings.where(not_null(*site, "date_GMT", "value"))
-        .select(*site, "date_GMT").distinct()
-    )
-    prev = F.lag("date_GMT").over(Window.partitionBy(*site).orderBy("date_GMT"))
-    return (
-        days.withColumn("_prev", prev)
-        .where(F.datediff("date_GMT", "_prev") > 1)
-        .select(
-            *site,
-            F.date_add("_prev", 1).alias("gap_start"),
-            F.date_sub("date_GMT", 1).alias("gap_end"),
-            (F.datediff("date_GMT", "_prev") - 1).cast("int").alias("days"),
+    days = readings.where(not_null(*site, "date_GMT", "value")).select(*site, "date_GMT").distinct()
+    return _gaps(days, site, "gap_start", "gap_end")
+
+
+def county_coverage_gaps(readings: DataFrame) -> DataFrame:
+    """Runs of GMT days on which no site of a county reported a usable value of a code.
+
+    Like ``reporting_gaps``, but a county reports if any of its rows has a
+    value, whatever the site, even a NULL one.
+    """
+    county = ["code", "state_name", "county_name"]
+    days = readings.where(not_null(*county, "date_GMT", "value")).select(*county, "date_GMT").distinct()
+    return _gaps(days, county, "start_day", "end_day")
+
+
+def refresh_impact(raw: DataFrame, listing: DataFrame, since: dt.datetime) -> DataFrame:
+    """Daily means that objects modified at or after ``since`` add or change.
+
+    Every distinct row remembers whether an earlier object has it too, so one
+    pass gives each daily mean with and without the late objects, and copies in
+    a re-issued object change nothing.  Objects missing from ``listing`` are
+    not late.  ``change`` is ``added`` where only late objects have rows of the
+    key, and ``changed`` where the number of values or the mean differs.
+    """
+    late = listing.where(F.col("last_modified") >= F.lit(since)).select(F.col("object_key").alias("file_name")).distinct()
+    tagged = series_filter(tag_source(raw)).join(late.withColumn("_late", F.lit(True)), "file_name", "left")
+    clean = tagged.groupBy("code", "source_year", *catalog.RAW_COLUMNS).agg(F.bool_or(F.col("_late").isNull()).alias("_old"))
+    key = ["code", "source_year", "state_name", "county_name", "site_num", "date_GMT"]
+    means = (
+        clean.select(
+            "code", "source_year", "state_name", "county_name", "site_num",
+            strict_date("date_gmt").alias("date_GMT"), finite_double("sample_measurement").alias("value"), "_old",
         )
+        .where(not_null(*key))
+        .groupBy(*key)
+        .agg(
+            F.bool_or("_old").alias("_known"),
+            F.avg(F.when(F.col("_old"), F.col("value"))).alias("old_mean"),
+            F.avg("value").alias("new_mean"),
+            F.count(F.when(F.col("_old"), F.col("value"))).alias("_old_n"),
+            F.count("value").alias("new_n"),
+        )
+    )
+    differs = (F.col("_old_n") != F.col("new_n")) | F.coalesce(F.abs(F.col("new_mean") - F.col("old_mean")) > 1e-9, F.lit(False))
+    change = F.when(~F.col("_known"), "added").when(differs, "changed")
+    return means.withColumn("change", change).where("change is not null").select(
+        *key, "change", "old_mean", "new_mean", F.when(F.col("_known"), F.col("_old_n")).alias("old_n"), "new_n"
     )

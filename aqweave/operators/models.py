@@ -10,10 +10,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aqweave import catalog
+from aqweave.operators.daily import not_null
 
 WEATHER_MEASURES = tuple(f"{catalog.COLUMN_OF[c]}_avg" for c in catalog.codes_of("weather"))
 
@@ -167,54 +168,124 @@ def pollutant_weather_regression(spark: SparkSession, daily_gases: DataFrame,
     return spark.createDataFrame(solved, REGRESSION_DDL)
 
 
-def next_day_forecast(daily_gases: DataFrame, daily_particulates: DataFrame,
-                      window_days: int = 7) -> DataFrame:
-    """Next-day forecast of each pollutant at each site from its recent daily means.
+def weather_adjusted_trend(spark: SparkSession, daily_gases: DataFrame, daily_particulates: DataFrame) -> DataFrame:
+    """Monthly level of each pollutant per county, as observed and with the influence of weather taken out.
 
-    For each site and pollutant, the days within ``window_days`` of its latest
-    day with a value are fitted with a straight line in time (Spark's
-    ``regr_slope`` / ``regr_intercept``), extrapolated one day ahead; with a
-    single recent day the forecast is that day's value.  The latest weather of
-    the site is carried along for context.  Output: site, pollutant,
-    ``last_day``, ``forecast_day``, ``recent_days``, ``last_value``,
-    ``recent_mean``, ``trend_per_day``, ``forecast`` and the last day's weather.
+    The weather's part is what ``pollutant_weather_regression`` gives a month
+    beyond the average weather of all rows; only rows with the pollutant and all
+    four weather means count.  The fit is linear, so monthly means suffice to
+    adjust a month.  ``adjusted`` is NULL where the regression has no solution.
     """
-    site = ["state_name", "county_name", "site_num"]
+    def monthly(daily: DataFrame, family: str) -> DataFrame:
+        month = ["state_name", "county_name", "GMT_year", "GMT_month"]
+        measures = list(pollutant_measures(family))
+        return (
+            daily.select(*month, *WEATHER_MEASURES, *measures)
+            .unpivot([*month, *WEATHER_MEASURES], measures, "pollutant", "value")
+            .where(not_null("value", *WEATHER_MEASURES))
+            .groupBy("pollutant", *month)
+            .agg(F.count(F.lit(1)).alias("site_days"), F.avg("value").alias("observed"), *[F.avg(w).alias(w) for w in WEATHER_MEASURES])
+        )
+
+    months = monthly(daily_gases, "gases").unionByName(monthly(daily_particulates, "particulates"))
+    fitted = pollutant_weather_regression(spark, daily_gases, daily_particulates)
+    overall = months.groupBy("pollutant").agg((F.sum(F.col("observed") * F.col("site_days")) / F.sum("site_days")).alias("_overall"))
+    expected = F.col("intercept")
+    for weight, w in zip(("b_pressure", "b_humidity", "b_temperature", "b_winds"), WEATHER_MEASURES):
+        expected = expected + F.col(weight) * F.col(w)
+    return months.join(F.broadcast(fitted), "pollutant").join(F.broadcast(overall), "pollutant").select(
+        F.regexp_replace("pollutant", "_avg$", "").alias("pollutant"), "state_name", "county_name", "GMT_year", "GMT_month",
+        "site_days", "observed", (F.col("observed") - expected + F.col("_overall")).alias("adjusted"),
+    )
+
+
+# Pairs of neighbouring days that a site needs before a fit is used.
+LEVEL_PAIRS = 7
+WEATHER_PAIRS = 60
+
+
+def _with_forecast(days: DataFrame, who: list[str]) -> DataFrame:
+    """Add ``forecast``, the expected ``value`` of the day after each row, from this and earlier rows only.
+
+    A first line, fitted to all neighbouring days so far, leads from one day's
+    level to the next (the level itself, while there are few such days).  What
+    it missed on earlier days is then fitted to the weather of the day before,
+    one weather measure after the other.  All steps are running sums over one
+    sort of a site's days.
+    """
+    order = Window.partitionBy(*who).orderBy("date_GMT")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    follows = F.datediff("date_GMT", F.lag("date_GMT").over(order)) == 1
+
+    def day_before(name: str) -> Column:
+        return F.when(follows, F.lag(name).over(order))
+
+    def line(y: str, x: str, at: str, pairs: int) -> Column:
+        """The value at ``at`` of the line fitted to all pairs of ``y`` and ``x`` so far; NULL if they are too few."""
+        fitted = F.regr_intercept(y, x).over(so_far) + F.regr_slope(y, x).over(so_far) * F.col(at)
+        return F.when(F.regr_count(y, x).over(so_far) >= pairs, fitted)
+
+    out = days.withColumn("_x", day_before("value"))
+    out = out.withColumn("forecast", F.coalesce(line("value", "_x", "value", LEVEL_PAIRS), "value"))
+    for w in WEATHER_MEASURES:
+        out = out.withColumns({"_x": day_before(w), "_missed": F.col("value") - day_before("forecast")})
+        out = out.withColumn("forecast", F.col("forecast") + F.coalesce(line("_missed", "_x", w, WEATHER_PAIRS), F.lit(0.0)))
+    return out.drop("_x", "_missed")
+
+
+def next_day_forecast(daily_gases: DataFrame, daily_particulates: DataFrame) -> DataFrame:
+    """Forecast of each pollutant at each site for the day after its latest daily mean.
+
+    The forecast follows from the latest mean and that day's weather, by what
+    the site's earlier days show (see ``_with_forecast``).  Output: site,
+    pollutant, ``last_day``, ``forecast_day``, ``history_days``,
+    ``last_value``, ``forecast`` and the last day's weather.
+    """
+    who = [*catalog.SITE_KEY, "pollutant"]
 
     def long_form(daily: DataFrame, family: str) -> DataFrame:
-        measures = pollutant_measures(family)
-        keep = daily.select(*site, "date_GMT", *WEATHER_MEASURES, *measures)
-        return keep.unpivot([*site, "date_GMT", *WEATHER_MEASURES], list(measures),
-                            "pollutant", "value").where(F.col("value").isNotNull())
+        measures = list(pollutant_measures(family))
+        keep = daily.select(*catalog.SITE_KEY, "date_GMT", *WEATHER_MEASURES, *measures)
+        return keep.unpivot([*catalog.SITE_KEY, "date_GMT", *WEATHER_MEASURES], measures, "pollutant", "value").where("value is not null")
 
     values = long_form(daily_gases, "gases").unionByName(long_form(daily_particulates, "particulates"))
     # Two source years can give two rows for one site-day; pool them first.
-    per_day = values.groupBy(*site, "pollutant", "date_GMT").agg(
-        F.avg("value").alias("value"), *[F.avg(w).alias(w) for w in WEATHER_MEASURES])
-    # The latest day per site and pollutant is a window over the same partitioning
-    # the fit below groups by, so no join and no extra shuffle are needed.
-    from pyspark.sql import Window
-
-    last = F.max("date_GMT").over(Window.partitionBy(*site, "pollutant"))
-    recent = (
-        per_day.withColumn("last_day", last)
-        .where(F.col("date_GMT") > F.date_sub("last_day", window_days))
-        .withColumn("_t", F.datediff("date_GMT", "last_day").cast("double"))
+    per_day = values.groupBy(*who, "date_GMT").agg(F.avg("value").alias("value"), *[F.avg(w).alias(w) for w in WEATHER_MEASURES])
+    order = Window.partitionBy(*who).orderBy("date_GMT")
+    placed = _with_forecast(per_day, who).withColumns({"history_days": F.row_number().over(order), "_next": F.lead("date_GMT").over(order)})
+    return placed.where("_next is null").select(
+        *who, F.col("date_GMT").alias("last_day"), F.date_add("date_GMT", 1).alias("forecast_day"), "history_days",
+        F.col("value").alias("last_value"), "forecast", *WEATHER_MEASURES,
     )
-    last_weather = F.max_by(F.struct(*WEATHER_MEASURES), "date_GMT")
-    fitted = recent.groupBy(*site, "pollutant", "last_day").agg(
-        F.count(F.lit(1)).alias("recent_days"),
-        F.max_by("value", "date_GMT").alias("last_value"),
-        F.avg("value").alias("recent_mean"),
-        F.regr_slope("value", "_t").alias("trend_per_day"),
-        F.regr_intercept("value", "_t").alias("_b0"),
-        last_weather.alias("_w"),
+
+
+def forecast_accuracy(readings: DataFrame, held_out_days: int = 365) -> DataFrame:
+    """Mean absolute error of the next-day forecast per pollutant code, beside that of repeating the last value.
+
+    Judged on the last ``held_out_days`` calendar days with data, wherever a
+    site has a mean on the day and on the day before.  A forecast never uses
+    its own day or later ones.
+    """
+    pollutants = catalog.codes_of("gases") + catalog.codes_of("particulates")
+    names = {c: f"{catalog.COLUMN_OF[c]}_avg" if c in catalog.codes_of("weather") else c for c in catalog.CODES}
+    day = [*catalog.SITE_KEY, "date_GMT"]
+    wide = readings.where(not_null(*day)).groupBy(*day).agg(
+        *[F.avg(F.when(F.col("code") == c, F.col("value"))).alias(name) for c, name in names.items()]
     )
-    forecast = F.when(
-        F.col("trend_per_day").isNotNull(), F.col("_b0") + F.col("trend_per_day")
-    ).otherwise(F.col("last_value"))
-    return fitted.select(
-        *site, "pollutant", "last_day", F.date_add("last_day", 1).alias("forecast_day"),
-        "recent_days", "last_value", "recent_mean", "trend_per_day",
-        forecast.alias("forecast"), "_w.*",
+    values = wide.unpivot([*day, *WEATHER_MEASURES], list(pollutants), "code", "value").where("value is not null")
+    who = ["code", *catalog.SITE_KEY]
+    order = Window.partitionBy(*who).orderBy("date_GMT")
+    follows = F.datediff("date_GMT", F.lag("date_GMT").over(order)) == 1
+    errors = _with_forecast(values, who).select(
+        "code", "date_GMT",
+        F.when(follows, F.abs(F.lag("forecast").over(order) - F.col("value"))).alias("_error"),
+        F.when(follows, F.abs(F.lag("value").over(order) - F.col("value"))).alias("_repeat"),
+    )
+    # One row per code and calendar day is left, few enough to look for the latest day among them.
+    by_day = errors.groupBy("code", "date_GMT").agg(F.count("_error").alias("n"), F.sum("_error").alias("_error"), F.sum("_repeat").alias("_repeat"))
+    latest = by_day.withColumn("_latest", F.max("date_GMT").over(Window.partitionBy()))
+    return (
+        latest.where((F.col("n") > 0) & (F.col("date_GMT") > F.date_sub("_latest", held_out_days)))
+        .groupBy("code")
+        .agg(F.sum("n").alias("n"), (F.sum("_error") / F.sum("n")).alias("mae"), (F.sum("_repeat") / F.sum("n")).alias("repeat_mae"))
     )

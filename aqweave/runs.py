@@ -9,13 +9,15 @@ run folder under the shared checkpoint folder and return what they stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aqweave.operators import audits, daily, hourly, ingest, models, stats, table_rules, trends, warnings
+from aqweave.operators import air_index, audits, daily, hourly, ingest, models, stats, table_rules, trends, warnings, wind_rose
 from aqweave.plans import jobs, publish
 from aqweave.plans.record_ids import assign_record_ids
 from aqweave.plans.revisions import merge_revisions
-from aqweave.session import scratch_folder
+from aqweave.session import checkpoint_root, scratch_folder
 from aqweave.sources import file_names
 from aqweave.sources.archives import bad_archives, unpack_archives
 from aqweave.sources.tables import load_table
@@ -27,6 +29,7 @@ LEAGUE_LABEL = "Ozone"
 LEAGUE_YEAR = 2017
 LEAGUE_K = 10
 SELECTED_YEARS = (2017, 2018)
+REFRESHED_SINCE = dt.datetime(2019, 8, 1, tzinfo=dt.timezone.utc)
 
 
 def _raw(spark, base):
@@ -122,6 +125,16 @@ def reporting_gaps(spark: SparkSession, base: str) -> DataFrame:
     return audits.reporting_gaps(_r(spark, base))
 
 
+def county_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Find runs of days on which no site of a county reported a parameter: outages of whole networks."""
+    return audits.county_coverage_gaps(_r(spark, base))
+
+
+def refresh_impact(spark: SparkSession, base: str, since: dt.datetime = REFRESHED_SINCE) -> DataFrame:
+    """List the daily means that objects modified since a given time add or change."""
+    return audits.refresh_impact(_raw(spark, base), load_table(spark, base, "file_listing"), since)
+
+
 # Daily alignment.
 
 def daily_mean(spark: SparkSession, base: str) -> DataFrame:
@@ -258,6 +271,21 @@ def exceedance_episodes(spark: SparkSession, base: str) -> DataFrame:
     return warnings.exceedance_episodes(threshold_warnings(spark, base))
 
 
+def daily_aqi(spark: SparkSession, base: str) -> DataFrame:
+    """Daily air quality index and category per site and pollutant."""
+    return air_index.daily_aqi(_r(spark, base), load_table(spark, base, "aqi_breakpoints"))
+
+
+def ozone_design_values(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly ozone figures per site as air-quality standards define them, to judge compliance."""
+    return air_index.ozone_design_values(_r(spark, base))
+
+
+def pollution_rose(spark: SparkSession, base: str) -> DataFrame:
+    """Pollutant levels by wind direction at each site, to locate pollution sources."""
+    return wind_rose.pollution_rose(_raw(spark, base))
+
+
 # Statistics.
 
 def weekly_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -362,11 +390,30 @@ def pollutant_weather_regression(spark: SparkSession, base: str) -> DataFrame:
     return models.pollutant_weather_regression(spark, *daily.daily_joined_pair(_r(spark, base)))
 
 
+def weather_adjusted_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly pollutant trend per county with the influence of weather taken out."""
+    checkpoint_root(spark)
+    pair = daily.daily_joined_pair(_r(spark, base).checkpoint())  # read by the fit and by the trend
+    return models.weather_adjusted_trend(spark, *pair)
+
+
 def next_day_forecast(spark: SparkSession, base: str) -> DataFrame:
-    """Next-day forecast of each pollutant per site from its recent daily trend."""
+    """Next-day forecast of each pollutant per site from its daily means and weather so far."""
     return models.next_day_forecast(*daily.daily_joined_pair(_r(spark, base)))
 
 
+def forecast_accuracy(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
+    """Error of the next-day forecast on the last year of data, beside that of repeating the last value.
+
+    Each call adds its errors to ``<run_folder>/forecast_accuracy`` under the time
+    it ran, so that runs can be compared.
+    """
+    folder = run_folder or scratch_folder(spark, "forecasts")
+    run = f"{folder}/forecast_accuracy/run_at={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}"
+    models.forecast_accuracy(_r(spark, base)).write.parquet(run)
+    return spark.read.parquet(run)
+
+
 # Stored-table cycles.
 
 def resume_year_run(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("hourly_readings", "hourly_archives", "file_listing", "parameter_catalog", "alert_limits")
+TABLES = ("hourly_readings", "hourly_archives", "file_listing", "parameter_catalog", "alert_limits", "aqi_breakpoints")
 
 
 def _norm(v):
