@@ -142,6 +142,20 @@ def daily_by_coordinates(readings: DataFrame, family: str) -> DataFrame:
     )
 
 
+def coordinate_table_keys(readings: DataFrame, families=("gases", "particulates")) -> DataFrame:
+    """Keys of the rows that ``daily_by_coordinates`` gives for each family, named in ``table``, from one aggregation."""
+    codes = [c for f in ("weather", *families) for c in catalog.codes_of(f)]
+    present = {f: F.bool_or(F.col("code").isin(*catalog.codes_of(f))).alias(f"_has_{f}") for f in ("weather", *families)}
+    days = (
+        readings.where(F.col("code").isin(*codes) & not_null(*catalog.COORDINATE_KEY))
+        .groupBy(*catalog.COORDINATE_KEY)
+        .agg(*present.values())
+        .where("_has_weather")
+    )
+    tables = F.array_compact(F.array(*[F.when(F.col(f"_has_{f}"), F.lit(f)) for f in families]))
+    return days.select(F.explode(tables).alias("table"), *catalog.COORDINATE_KEY)
+
+
 def county_daily_means(readings: DataFrame) -> DataFrame:
     """County value of each parameter per GMT day, averaging its sites equally.
 

@@ -44,24 +44,16 @@ def check_columns(readings: DataFrame) -> DataFrame:
     )
 
 
-def check_unique(tables: dict[str, DataFrame], key=("latitude", "longitude", "date_GMT")) -> DataFrame:
-    """Repeats of a declared key across named tables: rows and distinct counties per key."""
-    key = list(key)
-    parts = []
-    for name, df in tables.items():
-        parts.append(
-            df.groupBy(*key)
-            .agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count_distinct(F.struct("state_name", "county_name")).alias("counties"),
-            )
-            .where(F.col("rows") > 1)
-            .select(F.lit(name).alias("table"), *key, "rows", "counties")
+def check_unique(rows: DataFrame, key=("latitude", "longitude", "date_GMT")) -> DataFrame:
+    """Repeats of a declared key within each ``table``: rows and distinct counties per key."""
+    return (
+        rows.groupBy("table", *key)
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(F.struct("state_name", "county_name")).alias("counties"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        .where(F.col("rows") > 1)
+    )
 
 
 def conform_for_export(daily_by_coordinates: DataFrame, family: str = "gases") -> DataFrame:
@@ -77,17 +69,3 @@ def conform_for_export(daily_by_coordinates: DataFrame, family: str = "gases") -
         F.col("GMT_year").cast("int").alias("GMT_year"),
         F.col("GMT_month").cast("int").alias("GMT_month"),
     )
-
-
-def key_violations(table: DataFrame, key) -> DataFrame:
-    """Rows of a stored table with a NULL key column, and keys held by more than one row."""
-    key = list(key)
-    null_key = F.lit(False)
-    for k in key:
-        null_key = null_key | F.col(k).isNull()
-    nulls = table.where(null_key).select(*key, F.lit("null_key").alias("problem"), F.lit(1).cast("long").alias("rows"))
-    dups = (
-        table.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-        .select(*key, F.lit("repeated_key").alias("problem"), "rows")
-    )
-    return nulls.unionByName(dups)

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqweave import catalog
-from aqweave.operators.table_rules import check_columns, check_unique, key_violations
-from aqweave.operators.daily import daily_by_coordinates, daily_joined
+from aqweave.operators.table_rules import check_columns, check_unique
+from aqweave.operators.daily import coordinate_table_keys, daily_joined, joined_measure_columns
 from aqweave.operators.hourly import hourly_joined
 from aqweave.operators.ingest import (
     READINGS_COLUMNS, clean_raw, quarantine_from_typed, typed_with_source_text,
@@ -34,7 +34,6 @@ HOURLY_ID = {"gases": "gases_record_id", "particulates": "particulates_record_id
 
 
 def daily_columns(family: str) -> list[str]:
-    from aqweave.operators.daily import joined_measure_columns
     return [DAILY_ID[family], "source_year", "state_name", "county_name", "site_num", "date_GMT",
             *joined_measure_columns(family), "GMT_year", "GMT_month"]
 
@@ -60,10 +59,6 @@ def _numbered_sites(spark: SparkSession, staged: DataFrame, report_folder: str)
     return staged.where("site_num is not null")
 
 
-class ValidationError(RuntimeError):
-    """A staged table breaks the stored tables' key rules."""
-
-
 def write_readings(readings: DataFrame, path: str, years=None) -> None:
     """Store R partitioned by source year, replacing ``years`` (default: the whole table)."""
     if years is None:
@@ -96,21 +91,10 @@ def materialize_readings(spark: SparkSession, raw: DataFrame, folder: str | None
     return stored.select(*READINGS_COLUMNS)
 
 
-def validate_daily(readings: DataFrame, staged: DataFrame, family: str,
-                   report_folder: str | None = None) -> None:
-    """Check a staged daily table before it is stored.
-
-    The column report of R and the coordinate-key report are written to
-    ``report_folder`` when given.  Staged rows with a NULL key or a repeated
-    key stop the load.
-    """
-    if report_folder:
-        check_columns(readings).write.mode("overwrite").parquet(f"{report_folder}/check_columns")
-        check_unique({family: daily_by_coordinates(readings, family)}).write.mode("overwrite") \
-            .parquet(f"{report_folder}/check_unique")
-    bad = key_violations(staged, catalog.DAILY_KEY).limit(20).collect()
-    if bad:
-        raise ValidationError(f"staged {family} daily table breaks its key rules: {bad}")
+def report_table_rules(readings: DataFrame, family: str, report_folder: str) -> None:
+    """Store which key values of R break the stored tables' rules and which coordinate keys repeat."""
+    check_columns(readings).write.mode("overwrite").parquet(f"{report_folder}/check_columns")
+    check_unique(coordinate_table_keys(readings, (family,))).write.mode("overwrite").parquet(f"{report_folder}/check_unique")
 
 
 def load_daily(spark: SparkSession, readings: DataFrame, path: str, family: str, years=None,
@@ -120,25 +104,28 @@ def load_daily(spark: SparkSession, readings: DataFrame, path: str, family: str,
     ``years`` defaults to every source year in R, and then the whole table is
     replaced.  With chosen years, only their partitions change; a chosen year
     that R no longer holds is emptied.  Ids of new rows follow the largest id
-    of the kept rows, numbered without gaps in key order.
+    of the kept rows, numbered without gaps in key order.  Sites are told apart
+    by their text, so ``27`` and ``0027`` stay two rows with one site number.
     """
     id_col = DAILY_ID[family]
     if years is None:
         staged = _numbered_sites(spark, daily_joined(readings, family), report_folder or scratch_folder(spark, "reports"))
-        validate_daily(readings, staged, family, report_folder)
-        with_ids = assign_record_ids(staged, id_col, catalog.DAILY_KEY, start=1)
+        if report_folder:
+            report_table_rules(readings, family, report_folder)
+        with_ids = assign_record_ids(staged, id_col, catalog.DAILY_KEY, start=1, then_by=joined_measure_columns(family))
         overwrite_table(with_ids.select(*daily_columns(family)), path)
     else:
         years = sorted({int(y) for y in years})
         staged = _numbered_sites(spark, daily_joined(readings, family, years), report_folder or scratch_folder(spark, "reports"))
-        validate_daily(readings.where(F.col("source_year").isin(*years)), staged, family, report_folder)
+        if report_folder:
+            report_table_rules(readings.where(F.col("source_year").isin(*years)), family, report_folder)
         stored = read_table(spark, path)
         if stored is None:
             start = 1
         else:
             kept = stored.where(~F.col("source_year").isin(*years))
             start = max_id(kept, id_col).first()[0] + 1
-        with_ids = assign_record_ids(staged, id_col, catalog.DAILY_KEY, start=start)
+        with_ids = assign_record_ids(staged, id_col, catalog.DAILY_KEY, start=start, then_by=joined_measure_columns(family))
         replace_years(spark, with_ids.select(*daily_columns(family)), path, years)
     return read_or_empty(spark, path, with_ids.schema).select(*daily_columns(family))
 
@@ -184,5 +171,5 @@ def hourly_job(spark: SparkSession, raw: DataFrame, path: str, family: str, year
 
 __all__ = [
     "daily_job", "hourly_job", "load_daily", "load_hourly", "materialize_readings",
-    "write_readings", "validate_daily", "ValidationError",
+    "report_table_rules", "write_readings",
 ]

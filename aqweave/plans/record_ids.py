@@ -27,11 +27,12 @@ def assign_record_ids(
     key_cols,
     start: int | DataFrame = 1,
     buckets: int = DEFAULT_BUCKETS,
+    then_by=(),
 ) -> DataFrame:
     """Prepend ``id_col`` holding ``start .. start + N - 1``, one per row.
 
     ``key_cols`` should identify rows; rows equal on the key get consecutive
-    ids in an arbitrary order among themselves.  ``start`` may be a one-row,
+    ids in the order of the columns ``then_by``.  ``start`` may be a one-row,
     one-column DataFrame (for example ``max(id) + 1`` of rows kept elsewhere),
     so that the offset is computed by Spark without a driver round trip.
     """
@@ -50,7 +51,7 @@ def assign_record_ids(
         )
     else:
         offsets = offsets.withColumn("_start", F.lit(int(start)).cast("long"))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key_cols))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key_cols, *then_by))
     numbered = bucketed.withColumn("_rn", within)
     return (
         numbered.join(F.broadcast(offsets), "_bucket")

@@ -204,11 +204,7 @@ def check_columns(spark: SparkSession, base: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, base: str) -> DataFrame:
     """Find repeats of the coordinate-keyed daily tables' natural key (latitude, longitude, GMT date)."""
-    r = _r(spark, base)
-    return table_rules.check_unique({
-        "gases": daily.daily_by_coordinates(r, "gases"),
-        "particulates": daily.daily_by_coordinates(r, "particulates"),
-    })
+    return table_rules.check_unique(daily.coordinate_table_keys(_r(spark, base)))
 
 
 def conform_for_export(spark: SparkSession, base: str) -> DataFrame:

@@ -8,14 +8,14 @@ records which batches are done, so a job can be stopped and restarted at any
 point.
 
 - ``stream_ingest_readings``: the stored rows, typed, are R.
-- ``stream_daily_means``: the daily means of the (code, source year) pairs a
-  batch touched are recomputed from the stored rows, so late rows for days
-  already reported update them.
+- ``stream_daily_means``: each batch stores the sum and count of its new rows per
+  site-day, and reading combines them, so late rows for days already reported
+  count without touching what is stored.
 - ``stream_threshold_alerts``: alerts of a batch's new rows only, stored
   under the batch id, so each alert is raised once.
-- ``stream_hourly_gases_weather``: the hourly weather-gas table of the source
-  years a batch touched is recomputed, so a late second instrument turns an
-  hour's rows into the full combination.
+- ``stream_hourly_gases_weather``: the hourly weather-gas table of the months a
+  batch touched is recomputed, so a late second instrument turns an hour's
+  rows into the full combination.
 """
 
 from __future__ import annotations
@@ -24,16 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aqweave.operators.daily import daily_mean
+from aqweave import catalog
+from aqweave.operators.daily import not_null
+from aqweave.operators.hourly import hourly_joined
 from aqweave.operators.ingest import type_readings
 from aqweave.operators.warnings import hourly_exceedances
-from aqweave.plans.jobs import hourly_columns, load_hourly
-from aqweave.plans.storage import read_table
-from aqweave.streaming.row_store import RAW_TABLE_SCHEMA, append_batch, stored_rows, touched
-
-DAILY_MEANS_DDL = (
-    "code string, state_name string, county_name string, site_num string, date_GMT date, "
-    "mean_value double, n_values bigint, source_year int"
+from aqweave.plans.jobs import HOURLY_ID, hourly_columns
+from aqweave.plans.record_ids import assign_unique_ids
+from aqweave.plans.storage import max_id, read_or_empty, read_table
+from aqweave.streaming.row_store import RAW_TABLE_SCHEMA, append_batch, stored_rows, touched_months
+
+DAILY_SUMS_DDL = (
+    "code string, source_year int, state_name string, county_name string, site_num string, date_GMT date, "
+    "total double, n_values bigint, batch_id bigint"
 )
 ALERTS_DDL = (
     "limit_id bigint, level string, limit_value double, code string, state_name string, "
@@ -79,20 +82,22 @@ def start_ingest(spark, source, folder, available_now=True, files_per_batch=None
 
 
 def start_daily_means(spark, source, folder, available_now=True, files_per_batch=None, glob=None) -> StreamingQuery:
-    """Keep ``<folder>/daily_means`` equal to daily_mean over all rows seen so far."""
-    store, means = f"{folder}/rows", f"{folder}/daily_means"
+    """Keep ``<folder>/daily_sums`` adding up to daily_mean over all rows seen so far."""
+    store, sums = f"{folder}/rows", f"{folder}/daily_sums"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = append_batch(spark, batch, store, batch_id)
-        pairs, n = touched(added)
-        if not n:
-            return
-        recomputed = daily_mean(readings_of(spark, store).where(pairs))
+        partial = (
+            type_readings(added).where(not_null(*catalog.DAILY_KEY))
+            .groupBy("code", *catalog.DAILY_KEY)
+            .agg(F.sum("value").alias("total"), F.count("value").alias("n_values"))
+        )
         (
-            recomputed.write.mode("overwrite")
+            partial.withColumn("batch_id", F.lit(int(batch_id)))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_year", "code")
-            .parquet(means)
+            .partitionBy("batch_id")
+            .parquet(sums)
         )
 
     return _start(raw_stream(spark, source, files_per_batch, glob), handle, f"{folder}/checkpoint", available_now)
@@ -124,19 +129,26 @@ def start_hourly_gases_weather(spark, source, folder, available_now=True,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = append_batch(spark, batch, store, batch_id)
-        years = [r[0] for r in added.select("source_year").distinct().collect()]
-        if years:
-            load_hourly(spark, readings_of(spark, store), table, "gases", years)
+        id_col, stored = HOURLY_ID["gases"], read_table(spark, table)
+        start = 1 if stored is None else max_id(stored, id_col).first()[0] + 1
+        joined = hourly_joined(type_readings(stored_rows(spark, store, touched_months(added))), "gases")
+        months = ("source_year", "GMT_year", "GMT_month")
+        (
+            assign_unique_ids(joined.hint("rebalance", *months), id_col, start=start)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*months)
+            .parquet(table)
+        )
 
     return _start(raw_stream(spark, source, files_per_batch, glob), handle, f"{folder}/checkpoint", available_now)
 
 
 def stored_daily_means(spark: SparkSession, folder: str) -> DataFrame:
-    df = read_table(spark, f"{folder}/daily_means", DAILY_MEANS_DDL)
-    if df is None:
-        df = spark.createDataFrame([], DAILY_MEANS_DDL)
-    return df.select("code", "source_year", "state_name", "county_name", "site_num", "date_GMT",
-                     "mean_value", "n_values")
+    """Daily means over all rows seen so far, added up from what each batch stored."""
+    sums = read_or_empty(spark, f"{folder}/daily_sums", DAILY_SUMS_DDL)
+    total, n = F.sum("total"), F.sum("n_values")
+    return sums.groupBy("code", *catalog.DAILY_KEY).agg(F.try_divide(total, n).alias("mean_value"), n.alias("n_values"))
 
 
 def stored_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +161,6 @@ def stored_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stored_hourly_gases_weather(spark: SparkSession, folder: str) -> DataFrame:
     df = read_table(spark, f"{folder}/hourly_gases_weather")
     if df is None:
-        from aqweave.operators.hourly import hourly_joined
         return hourly_joined(readings_of(spark, f"{folder}/rows"), "gases") \
             .select(F.lit(None).cast("long").alias("gases_record_id"), "*").limit(0)
     return df.select(*hourly_columns("gases"))

@@ -9,13 +9,14 @@ never counts twice.  The batch's new rows are written to the partition
 restart recomputes the same rows against the same earlier batches and
 rewrites the same partition, so nothing is lost or doubled.
 
-The history is partitioned by source year, code and batch id, and a batch
-reads only the (source year, code) partitions it touches.
+The history is partitioned by the month in the rows' GMT date text and by batch
+id.  Equal rows share their month, so a batch is compared only with the months
+it touches, however long the history is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,10 +35,16 @@ RAW_TABLE_SCHEMA = T.StructType(
 STORE_SCHEMA = T.StructType(
     [T.StructField("code", T.StringType(), True), T.StructField("source_year", T.IntegerType(), True)]
     + [T.StructField(c, T.StringType(), True) for c in catalog.RAW_COLUMNS]
-    + [T.StructField("_row_hash", T.LongType(), True), T.StructField("batch_id", T.LongType(), True)]
+    + [T.StructField("_row_hash", T.LongType(), True), T.StructField("month", T.StringType(), True)]
+    + [T.StructField("batch_id", T.LongType(), True)]
 )
 
 
+def month() -> Column:
+    """The year and month of a row's date text, or ``other`` where it does not start with them."""
+    return F.when(F.col("date_gmt").rlike("^[0-9]{4}-[0-9]{2}"), F.substring("date_gmt", 1, 7)).otherwise(F.lit("other"))
+
+
 def clean_batch(raw_batch: DataFrame) -> DataFrame:
     """Accepted, series-filtered, distinct rows of one batch, with their row hash."""
     rows = series_filter(tag_source(raw_batch)).select(*ROW_COLUMNS).distinct()
@@ -48,17 +55,9 @@ def read_store(spark: SparkSession, store: str) -> DataFrame | None:
     return read_table(spark, store, STORE_SCHEMA)
 
 
-def touched(df: DataFrame):
-    """Predicate selecting the (code, source year) pairs present in ``df``.
-
-    The pairs are few (codes times years), so they are collected and turned
-    into a partition filter.
-    """
-    pairs = df.select("code", "source_year").distinct().collect()
-    cond = F.lit(False)
-    for code, year in pairs:
-        cond = cond | ((F.col("code") == code) & (F.col("source_year") == year))
-    return cond, len(pairs)
+def touched_months(rows: DataFrame) -> list[str]:
+    """The months of ``rows``, a short list that the calendar bounds."""
+    return [r[0] for r in rows.select(month()).distinct().collect()]
 
 
 def new_rows(spark: SparkSession, raw_batch: DataFrame, store: str, batch_id: int) -> DataFrame:
@@ -67,8 +66,7 @@ def new_rows(spark: SparkSession, raw_batch: DataFrame, store: str, batch_id: in
     history = read_store(spark, store)
     if history is None:
         return batch
-    cond, _ = touched(batch)
-    earlier = history.where((F.col("batch_id") < batch_id) & cond)
+    earlier = history.where((F.col("batch_id") < batch_id) & F.col("month").isin(*touched_months(raw_batch)))
     cond = [batch["_row_hash"] == earlier["_row_hash"]]
     cond += [batch[c].eqNullSafe(earlier[c]) for c in ROW_COLUMNS]
     return batch.join(earlier, cond, "left_anti")
@@ -76,20 +74,23 @@ def new_rows(spark: SparkSession, raw_batch: DataFrame, store: str, batch_id: in
 
 def append_batch(spark: SparkSession, raw_batch: DataFrame, store: str, batch_id: int) -> DataFrame:
     """Store the batch's new rows under ``batch_id`` and return them as stored."""
-    rows = new_rows(spark, raw_batch, store, batch_id).withColumn("batch_id", F.lit(int(batch_id)))
+    rows = new_rows(spark, raw_batch, store, batch_id).withColumns({"month": month(), "batch_id": F.lit(int(batch_id))})
     (
         rows.select(*[f.name for f in STORE_SCHEMA.fields])
+        .hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_year", "code", "batch_id")
+        .partitionBy("month", "batch_id")
         .parquet(store)
     )
     return read_store(spark, store).where(F.col("batch_id") == int(batch_id))
 
 
-def stored_rows(spark: SparkSession, store: str) -> DataFrame:
-    """All clean rows stored so far (``code, source_year`` and the 24 raw columns)."""
+def stored_rows(spark: SparkSession, store: str, months: list[str] | None = None) -> DataFrame:
+    """Clean rows stored so far (``code, source_year`` and the 24 raw columns), of all months or the given ones."""
     df = read_store(spark, store)
     if df is None:
         return spark.createDataFrame([], STORE_SCHEMA).select(*ROW_COLUMNS)
+    if months is not None:
+        df = df.where(F.col("month").isin(*months))
     return df.select(*ROW_COLUMNS)

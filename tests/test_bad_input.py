@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import zipfile
 
@@ -13,7 +14,7 @@ from aqweave.functions.parsing import finite_double, hour_of
 from aqweave.plans.jobs import load_daily
 from aqweave.plans.publish import publish
 from aqweave.plans.revisions import merge_revisions
-from aqweave.operators.ingest import ingest_readings
+from aqweave.operators.ingest import READINGS_DDL, ingest_readings
 from aqweave.sources.archives import bad_archives, scan_zip
 from aqweave.sources.tables import load_table
 
@@ -54,6 +55,15 @@ def test_site_text_that_is_no_number_does_not_stop_the_load(spark, small_dir, sc
     assert spark.read.parquet(f"{scratch}/reports/rejected").count() > 0
 
 
+def test_site_texts_with_one_number_stay_two_rows(spark, scratch):
+    day = dt.date(2018, 1, 1)
+    rows = [(code, 2018, "S", "C", site, 1.0, 2.0, day, 5, value, None) for site, value in (("27", 1.0), ("0027", 3.0)) for code in ("TEMP", "42401")]
+    readings = spark.createDataFrame(rows, READINGS_DDL)
+    for years in (None, [2018]):
+        table = load_daily(spark, readings, f"{scratch}/table", "gases", years, f"{scratch}/reports")
+        assert [tuple(r) for r in table.select("gases_rec_id", "site_num", "SO2_avg").orderBy("gases_rec_id").collect()] == [(1, 27, 1.0), (2, 27, 3.0)]
+
+
 @pytest.mark.parametrize("family", ["gases", "particulates"])
 def test_publishing_ignores_the_session_overwrite_mode(spark, small_dir, scratch, family):
     readings = ingest_readings(load_table(spark, small_dir, "hourly_readings"))

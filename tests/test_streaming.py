@@ -116,3 +116,20 @@ def test_registered_streams_read_tables_stored_as_folders(spark, tmp_path, small
     _land(str(base / "hourly_readings.parquet"), chunks[3:], 3)
     resumed = run(spark, str(base), folder)
     assert resumed.count() == run(spark, small_dir).count() > 0
+
+
+def test_late_rows_rewrite_only_their_month(spark, tmp_path, raw):
+    source, folder = str(tmp_path / "landing"), str(tmp_path / "job")
+    whole = hourly_joined(ingest_readings(raw), "gases")
+    day = whole.agg(F.max("date_GMT")).first()[0]
+    late = F.col("date_gmt") == str(day)
+    raw.where(~late).write.parquet(source)
+    jobs.start_hourly_gases_weather(spark, source, folder).awaitTermination()
+    table = tmp_path / "job" / "hourly_gases_weather"
+    before = {p: p.stat().st_mtime_ns for p in table.rglob("*.parquet")}
+    raw.where(late).write.mode("append").parquet(source)
+    jobs.start_hourly_gases_weather(spark, source, folder).awaitTermination()
+    after = {p: p.stat().st_mtime_ns for p in table.rglob("*.parquet")}
+    changed = {p.parent for p, _ in before.items() ^ after.items()}
+    assert before and {(p.parent.name, p.name) for p in changed} == {(f"GMT_year={day.year}", f"GMT_month={day.month}")}
+    assert jobs.stored_hourly_gases_weather(spark, folder).count() == whole.count()
