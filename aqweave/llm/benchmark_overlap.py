@@ -1,16 +1,18 @@
-"""Find benchmark passages in documents with one Aho-Corasick automaton.
+"""Find benchmark passages in documents with Aho-Corasick automata.
 
 Benchmark items and documents are normalised alike: A-Z in lower case, words of
 letters, digits and non-ASCII characters, one space between words.  Every run
-of ``window`` words of an item is a pattern of the automaton, which reads each
-document once.  Matches are mapped back to words and to places in the original
-text.
+of ``window`` words of an item is a pattern of an automaton, which reads each
+document once.  A benchmark with more patterns than one automaton should hold is
+dealt to several, used one after the other.  Matches are mapped back to words and
+to places in the original text.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -21,7 +23,10 @@ from pyspark.sql import types as T
 
 from aqweave.llm.batches import slices, utf8
 
+#: Characters of patterns in one automaton, which needs about 45 bytes for each.
 AUTOMATON_CHARS = 16_000_000
+#: Rows that a task holds while several automata read them, so that building these pays.
+HELD_BYTES = 64 << 20
 FOUND = "n_words long, hits array<struct<start:int,end:int>>, n_hit long, items array<string>"
 
 #: ASCII letters and digits stay, with letters in lower case; other ASCII becomes a space.
@@ -46,6 +51,26 @@ def patterns(items: list[tuple[str, str | None]], window: int) -> dict[str, set[
     return found
 
 
+def parts(items: Iterable[tuple[str, str | None]], window: int, limit: int) -> Iterator[list[tuple[str, str]]]:
+    """The items in lists whose patterns have about ``limit`` characters each; a long item is cut between two patterns."""
+    part, size = [], 0
+    for item, text in items:
+        words = normalised((text or "").encode()).split(" ")[1:-1]
+        if not words:
+            continue
+        run, first = min(window, len(words)), 0
+        places = list(accumulate((len(word) + 1 for word in words), initial=0))
+        for last in range(run, len(words) + 1):
+            size += places[last] - places[last - run] + 1
+            if size >= limit:
+                yield [*part, (item, " ".join(words[first:last]))]
+                part, size, first = [], 0, last - run + 1
+        if len(words) - first >= run:
+            part.append((item, " ".join(words[first:])))
+    if part:
+        yield part
+
+
 def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each word of the original text, in characters."""
     buffer = np.frombuffer(text, np.uint8)
@@ -60,7 +85,45 @@ def _runs(hit: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
 
 
-def _search(docs: DataFrame, windows: dict[str, set[str]]) -> DataFrame:
+def _automaton(items: list[tuple[str, str]], window: int) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton()
+    for pattern, ids in patterns(items, window).items():
+        automaton.add_word(pattern, (pattern.count(" ") - 1, ids))
+    automaton.make_automaton()
+    return automaton
+
+
+def _mark(automaton: ahocorasick.Automaton, batches: list[pa.RecordBatch], marks: list[dict[int, tuple[np.ndarray, set[str]]]]) -> None:
+    """Add the words hit and the items found to each batch's marks, by row."""
+    for batch, marked in zip(batches, marks):
+        for row, text in enumerate(utf8(batch.column("text"))):
+            plain = normalised(text)
+            matches = list(automaton.iter(plain))
+            if not matches:
+                continue
+            hit, seen = marked.setdefault(row, (np.zeros(plain.count(" ") - 1, bool), set()))
+            last = words = 0
+            for end, (length, items) in matches:
+                words += plain.count(" ", last, end)  # words up to the match's last space
+                last = end
+                hit[words - length : words] = True
+                seen |= items
+
+
+def _held(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
+    """Batches in lists of about ``limit`` bytes, and one batch at least."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _search(docs: DataFrame, dealt: list[list[tuple[str, str]]], window: int) -> DataFrame:
     kinds = {
         "n_words": pa.int64(),
         "hits": pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])),
@@ -69,31 +132,23 @@ def _search(docs: DataFrame, windows: dict[str, set[str]]) -> DataFrame:
     }
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = ahocorasick.Automaton()
-        for pattern, items in windows.items():
-            automaton.add_word(pattern, (pattern.count(" ") - 1, items))
-        if windows:
-            automaton.make_automaton()
-        for batch in slices(batches):
-            rows = []
-            for text in utf8(batch.column("text")):
-                plain = normalised(text)
-                n_words = plain.count(" ") - 1
-                matches = list(automaton.iter(plain)) if windows else []
-                if not matches:
-                    rows.append((n_words, [], 0, []))
-                    continue
-                hit, seen, last, words = np.zeros(n_words, bool), set(), 0, 0
-                for end, (length, items) in matches:
-                    words += plain.count(" ", last, end)  # words up to the match's last space
-                    last = end
-                    hit[words - length : words] = True
-                    seen |= items
-                starts, ends = word_places(text)
-                spans = [{"start": int(starts[a]), "end": int(ends[b - 1])} for a, b in _runs(hit)]
-                rows.append((n_words, spans, int(hit.sum()), sorted(seen)))
-            found = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds.values())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=[*batch.schema.names, *kinds])
+        only = _automaton(dealt[0], window) if len(dealt) == 1 else None
+        for held in _held(slices(batches), HELD_BYTES if len(dealt) > 1 else 0):
+            marks = [{} for _ in held]
+            for part in dealt:  # an automaton is freed before the next one is built
+                _mark(only or _automaton(part, window), held, marks)
+            for batch, marked in zip(held, marks):
+                rows = []
+                for row, text in enumerate(utf8(batch.column("text"))):
+                    if row not in marked:
+                        rows.append((len((text or b"").translate(_FOLD).split()), [], 0, []))
+                        continue
+                    hit, seen = marked[row]
+                    starts, ends = word_places(text)
+                    spans = [{"start": int(starts[a]), "end": int(ends[b - 1])} for a, b in _runs(hit)]
+                    rows.append((len(hit), spans, int(hit.sum()), sorted(seen)))
+                found = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds.values())]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=[*batch.schema.names, *kinds])
 
     docs = docs.drop(*kinds)
     return docs.mapInArrow(search, T.StructType([*docs.schema, *T.StructType.fromDDL(FOUND)]))
@@ -109,15 +164,13 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     found, sorted as text), which replace columns of those names.  Null and
     empty texts have no words; an empty benchmark hits nothing.
 
-    The automaton goes to every task, so its patterns must fit there.  The
-    benchmark's size is checked: beyond ``AUTOMATON_CHARS`` characters of
-    patterns this raises, and the caller passes the benchmark in parts.
+    The benchmark's texts go to every task, which makes the automata from them:
+    one for up to ``AUTOMATON_CHARS`` characters of patterns, and for a larger
+    benchmark one after the other, with the words hit and items found by any of
+    them united for each document.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null and item_id is not null")
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size * window > AUTOMATON_CHARS:
-        raise ValueError(f"{size} characters are too many for one automaton; pass the benchmark in parts")
-    return _search(docs, patterns([tuple(r) for r in items.collect()], window))
+    return _search(docs, list(parts(map(tuple, items.toLocalIterator()), window, AUTOMATON_CHARS)), window)
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

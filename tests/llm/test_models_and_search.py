@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from aqweave.llm import benchmark_overlap as overlap
 from aqweave.llm.benchmark_overlap import benchmark_overlap, without_benchmark_text
 from aqweave.llm.inner_product import top_inner_products
 from aqweave.llm.jobs import fold
@@ -95,6 +96,26 @@ def test_benchmark_words_against_a_direct_search(spark, documents):
     assert without_benchmark_text(df, benchmark.where("false"), 5).count() == len(rows)
 
 
+def test_benchmark_larger_than_one_automaton(spark, documents):
+    rng = random.Random(4)
+    long = [f"{rng.getrandbits(40):x}" for _ in range(200_000)]  # 1.9 million characters, 20 million in patterns
+    benchmark = spark.createDataFrame([("long", " ".join(long)), ("short", "only four words here")], "item_id string, text string")
+    df = documents((1, " ".join(long[:12])), (2, " ".join(["so", *long[-11:], "and", *long[5:15]])), (3, "Only four words, here!"), (4, " ".join(long[50:59])))
+    found = {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in benchmark_overlap(df, benchmark).collect()}
+    assert found == {1: (12, 12, ["long"]), 2: (23, 21, ["long"]), 3: (4, 4, ["short"]), 4: (9, 0, [])}
+
+
+@pytest.mark.parametrize("limit", [1, 40, 300])
+def test_benchmark_in_parts_finds_the_same(spark, documents, monkeypatch, limit):
+    rng = random.Random(5)
+    text = lambda n: " ".join(rng.choice(["a", "b", "É", "cd"]) for _ in range(n))
+    df = documents(*((i, text(rng.randrange(40))) for i in range(60)), (90, None))
+    benchmark = spark.createDataFrame([(f"i{k}", text(n)) for k, n in enumerate([3, 4, 5, 6, 9, 30, 0])], "item_id string, text string")
+    whole = sorted(benchmark_overlap(df, benchmark, 5).collect())
+    monkeypatch.setattr(overlap, "AUTOMATON_CHARS", limit)
+    assert sorted(benchmark_overlap(df, benchmark, 5).collect()) == whole
+
+
 def test_shards_are_contiguous_and_even(spark):
     rng = random.Random(2)
     rows = [(rng.randrange(3000), rng.randrange(1, 200)) for _ in range(3000)] + [(None, 5), (7, None), (8, 4000)]
