@@ -1,8 +1,9 @@
-"""Quality classifier: a linear model over n-grams of word shapes, scaled by Naive Bayes.
+"""Quality classifier: a linear model over n-grams of words and word shapes, scaled by Naive Bayes.
 
 A word's shape says how it is written (case, marks, digits, length, whether it
-repeats the word before), so the model judges the form of a text and works in
-every language.  A text is described by which n-grams of shapes it holds.  Each
+repeats the word before), so the model judges the form of a text in every
+language; the words themselves, without case and marks, let it judge the wording.
+A text is described by which n-grams of shapes and of words it holds.  Each
 n-gram's indicator is scaled by the logarithm of how much likelier the n-gram is
 in good texts than in bad ones, and a linear model with hinge loss is fitted to
 the scaled indicators by dual coordinate descent.
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aqweave.llm.batches import lists, slices, utf8
-from aqweave.llm.words import mixed, words_of
+from aqweave.llm.words import mixed, stretch_hashes, words_of
 
-FEATURES = 1 << 16
+SHAPES = 1 << 16
+WORDS = 1 << 18
+FEATURES = SHAPES + WORDS
 SAMPLE = 20_000
 
 
@@ -34,10 +37,12 @@ def _classes() -> np.ndarray:
 
 
 _CLASS = _classes()
+#: A value for each letter, the same in either case, and digit; marks count for nothing.
+_LETTER = np.where(np.isin(_CLASS, (1, 2, 3)), np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64), np.uint64(0))[list(bytes(range(256)).lower())]
 
 
-def shape_ngrams(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams (one to three words) of each text's word shapes, and how many each text has."""
+def ngrams(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of each text's word shapes (one to three words) and words (one or two), and how many each text has."""
     words = words_of(texts)
     n = len(words.starts)
     if not n:
@@ -47,14 +52,20 @@ def shape_ngrams(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     shape = kinds[words.starts].astype(np.uint64)
     for part, size in ((kinds[np.minimum(words.starts + 1, words.ends - 1)], 5), (kinds[np.maximum(words.ends - 2, words.starts)], 5), (kinds[words.ends - 1], 5), (np.minimum(length.astype(np.uint64) // 4, 5), 6), (again, 2)):
         shape = shape * np.uint64(size) + part.astype(np.uint64)
-    grams, of = [mixed(shape + np.uint64(1))], [words.of]
+    grams, of = [mixed(shape + np.uint64(1)) % np.uint64(SHAPES)], [words.of]
     code = shape + np.uint64(1)
     for k in (1, 2):
         code = code[:-1] * np.uint64(1 << 20) + shape[k:] + np.uint64(1)
         same = words.of[k:] == words.of[:-k]
-        grams.append(mixed(code)[same])
+        grams.append(mixed(code)[same] % np.uint64(SHAPES))
         of.append(words.of[:-k][same])
-    keys = np.unique(np.concatenate(of) * FEATURES + (np.concatenate(grams) % np.uint64(FEATURES)).astype(np.int64))
+    opening = (_LETTER[words.buffer[words.starts]] == 0) & (length > 1)  # a mark before the word, such as a quote
+    word = stretch_hashes(_LETTER[words.buffer], words.starts + opening, words.ends)
+    same = words.of[1:] == words.of[:-1]
+    for code, text in ((word, words.of), (mixed(word[:-1] * np.uint64(3) + word[1:])[same], words.of[1:][same])):
+        grams.append(code % np.uint64(WORDS) + np.uint64(SHAPES))
+        of.append(text)
+    keys = np.unique(np.concatenate(of) * FEATURES + np.concatenate(grams).astype(np.int64))
     return (keys % FEATURES).astype(np.int32), np.bincount(keys // FEATURES, minlength=len(texts))
 
 
@@ -81,11 +92,13 @@ def fit(grams: list[np.ndarray], good: np.ndarray, cost: float = 1.0, epochs: in
     y, share = np.where(good, 1.0, -1.0), (good.sum() + 1) / (len(good) + 2)
     ratio = np.zeros(FEATURES)
     if 0 < good.sum() < len(good):
-        present = [np.bincount(np.concatenate([g for g, k in zip(grams, good) if k == side] or [[]]).astype(np.int64), minlength=FEATURES) + 1.0 for side in (True, False)]
-        ratio = np.log(present[0] / present[0].sum()) - np.log(present[1] / present[1].sum())
+        present = np.ones((2, FEATURES))
+        for g, k in zip(grams, good):
+            present[int(k), g] += 1
+        ratio = np.log(present[1] / present[1].sum()) - np.log(present[0] / present[0].sum())
     else:
         return QualityModel(ratio, 0.0, 0.0, float(np.log(share / (1 - share))))
-    rows = [ratio[g] / np.sqrt(max(len(g), 1)) for g in grams]
+    rows = [(ratio[g] / np.sqrt(max(len(g), 1))).astype(np.float32) for g in grams]
     norms = np.array([r @ r + 1.0 for r in rows])
     limit = cost * len(y) / (2 * np.where(good, good.sum(), (~good).sum()))  # both classes weigh the same
     w, bias, alpha, order = np.zeros(FEATURES), 0.0, np.zeros(len(y)), np.random.default_rng(0)
@@ -128,7 +141,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, learn_from: Column,
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            grams, counts = shape_ngrams(utf8(batch.column("text")))
+            grams, counts = ngrams(utf8(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), lists(grams, counts)], names=["doc_id", "quality", "grams"])
 
     rows = (
@@ -153,7 +166,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            scores = model.scores(*shape_ngrams(utf8(batch.column("text"))))
+            scores = model.scores(*ngrams(utf8(batch.column("text"))))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "quality_score"])
 
     docs = docs.drop("quality_score")

@@ -29,6 +29,17 @@ def test_quality_on_held_out_labels(spark, small_dir):
     assert min(r[1] for r in right) > 0.95
 
 
+def test_quality_by_wording_alone(spark, documents):
+    # Made-up texts: all words have the same shape, and only their choice tells good from bad.
+    rng = random.Random(6)
+    kinds = (["spam", "deal", "cash", "wins"], ["tree", "lake", "bird", "moss"])
+    both = ["this", "that", "with", "from", "over", "into"]
+    df = documents(*((i, " ".join(rng.choice(both + kinds[i % 2]) for _ in range(20))) for i in range(300)))
+    labels = df.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    scored = score_quality(df, train_quality_model(df, labels, F.col("doc_id") < 200)).where("doc_id >= 200").collect()
+    assert sum((r["quality_score"] >= 0.5) == (r["doc_id"] % 2 == 1) for r in scored) >= 95
+
+
 def test_quality_of_odd_rows(spark, documents):
     df = documents((1, None), (2, ""), (3, "A good text."), (3, "A good text."), (None, "x " * 9999)).withColumn("quality_score", F.lit("clash"))
     labels = spark.createDataFrame([(1, 0), (3, 1), (3, 1), (4, None), (None, 1)], "doc_id long, quality int")
