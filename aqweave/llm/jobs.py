@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqweave.llm.benchmark_overlap import benchmark_overlap
+from aqweave.llm.exact_duplicates import exact_duplicates
 from aqweave.llm.inner_product import top_inner_products
 from aqweave.llm.language import identify_language, train_language_model
 from aqweave.llm.packing import pack_documents
+from aqweave.llm.periodic_runs import periodic_runs
 from aqweave.llm.private_data import KINDS, find_private_data
 from aqweave.llm.quality import score_quality, train_quality_model
 from aqweave.llm.repeated_passages import remove_repeated_passages
@@ -119,3 +121,20 @@ def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_folder(spark, "token_files")
     write_token_files(load_table(spark, base_dir, "documents"), path, tokenizer_file(), end_id=1)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def exact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Name for every document the one that stays of all with the same text, white space aside."""
+    return exact_duplicates(load_table(spark, base_dir, "documents"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """For each of ``docs`` its number of periodic runs, the run with most periods, and checksums of all runs and of the text left."""
+    found = periodic_runs(docs)
+    exponent = lambda r: r["length"] / r["period"]
+    found = found.withColumn("top", F.array_max(F.transform("runs", lambda r: F.struct(exponent(r), -r["start"], -r["period"], r.alias("run"))))["run"])
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"), F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
