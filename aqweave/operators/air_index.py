@@ -1,8 +1,8 @@
-"""Public summaries of pollutant levels: daily air quality index and yearly ozone figures."""
+"""Public summaries of pollutant levels: air quality index, county reports, current levels and yearly ozone figures."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqweave import catalog
@@ -10,6 +10,7 @@ from aqweave.operators.daily import not_null
 from aqweave.operators.warnings import site_daily_means
 
 OZONE_CODE = "44201"
+CATEGORIES = ("good", "fair", "poor", "very poor", "severe")
 
 
 def _ranges(breakpoints: DataFrame) -> DataFrame:
@@ -86,3 +87,68 @@ def ozone_design_values(readings: DataFrame) -> DataFrame:
     return yearly.withColumn(
         "design_value", F.when(F.count("fourth_highest").over(three) == 3, F.avg("fourth_highest").over(three))
     )
+
+
+def county_air_report(daily_index: DataFrame) -> DataFrame:
+    """Yearly report per county: days in each category, median and worst index, and the pollutant most often to blame.
+
+    ``daily_index`` is the result of ``daily_aqi``.  Each day of a county is
+    judged by its worst site and pollutant (on ties the least code, then site).
+    ``max_day`` is the first of the worst days, and ``main_code`` the code that
+    was worst on most days, the least on ties.  The first aggregation leaves one
+    row per county and day, so a county with very many sites is no larger than
+    others afterwards.
+    """
+    worst = F.min(F.struct((-F.round("aqi", 6)).alias("minus"), "code", "site_num", "category")).alias("_w")
+    days = (
+        daily_index.groupBy("state_name", "county_name", "date_GMT").agg(worst)
+        .select("state_name", "county_name", "date_GMT", F.year("date_GMT").alias("year"), (-F.col("_w.minus")).alias("aqi"), "_w.code", "_w.category")
+    )
+
+    def days_in(category: str) -> Column:
+        return F.count(F.when(F.col("category") == category, F.lit(1))).alias(f"{category.replace(' ', '_')}_days")
+
+    first_worst = F.min(F.struct(-F.col("aqi"), "date_GMT"))["date_GMT"]
+    return days.groupBy("state_name", "county_name", "year").agg(
+        F.count(F.lit(1)).alias("days"), *map(days_in, CATEGORIES), F.percentile("aqi", 0.5).alias("median_aqi"),
+        F.max("aqi").alias("max_aqi"), first_worst.alias("max_day"), F.mode("code", deterministic=True).alias("main_code"),
+    )
+
+
+def particulate_nowcast(readings: DataFrame) -> DataFrame:
+    """Current particulate level per site and hour, from that hour and the eleven before it.
+
+    Recent hours weigh more the faster levels change: an hour ``i`` hours ago
+    weighs ``w ** i``, where ``w`` is the lowest of the hourly means divided by the
+    highest, and at least one half.  An hour has a row when two of the last three
+    hours have a value, even if it has none itself.  Source years are pooled.
+
+    Hourly means come first, so the window holds one site's hours for one code.
+    """
+    site = ["code", *catalog.SITE_KEY]
+    hourly = (
+        readings.where(F.col("code").isin(*catalog.codes_of("particulates")) & not_null(*catalog.SITE_KEY, "date_GMT", "value") & F.col("time_GMT").between(0, 23))
+        .groupBy(*site, (F.unix_date("date_GMT") * 24 + F.col("time_GMT")).alias("_h"))
+        .agg(F.avg("value").alias("_v"))
+    )
+    # An hour without a value can only have a row right after one that has.
+    hour_after = F.struct((F.col("_h") + 1).alias("_h"), F.lit(None).cast("double").alias("_v"))
+    hours = hourly.select(*site, F.explode(F.array(F.struct("_h", "_v"), hour_after)).alias("_s")).select(*site, "_s.*")
+    by_hour = Window.partitionBy(*site).orderBy("_h")
+    value = F.when(F.col("_v").isNotNull(), F.struct("_h", "_v"))
+    rows = hours.select(
+        *site, "_h", "_v", F.count("_v").over(by_hour.rangeBetween(0, 0)).alias("_now"),
+        F.count("_v").over(by_hour.rangeBetween(-2, 0)).alias("_last3"), F.collect_list(value).over(by_hour.rangeBetween(-11, 0)).alias("_c"),
+    ).where("_last3 >= 2 and (_v is not null or _now = 0)")
+    low, high = F.array_min(F.transform("_c", lambda c: c["_v"])), F.array_max(F.transform("_c", lambda c: c["_v"]))
+    rows = rows.withColumn("_low", low).withColumn("_high", high)
+    rows = rows.withColumn("_w", F.when(F.col("_high") > 0, F.greatest(F.col("_low") / F.col("_high"), F.lit(0.5))).otherwise(1.0))
+
+    def weighed(what) -> Column:
+        return F.aggregate("_c", F.lit(0.0), lambda total, c: total + F.pow("_w", F.col("_h") - c["_h"]) * what(c))
+
+    level = weighed(lambda c: c["_v"]) / weighed(lambda c: F.lit(1.0))
+    return rows.select(
+        *site, F.date_from_unix_date(F.floor(F.col("_h") / 24).cast("int")).alias("date_GMT"), F.pmod("_h", F.lit(24)).cast("int").alias("time_GMT"),
+        F.size("_c").alias("hours"), F.greatest("_low", F.least("_high", level)).alias("nowcast"),
+    )

@@ -8,8 +8,12 @@ particulate table.  County lookup ignores letter case only.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aqweave import catalog
 
@@ -118,3 +122,43 @@ def worst_counties_topk(daily_gases: DataFrame, daily_particulates: DataFrame, l
     )
     ranked = annual.withColumn("rank", F.rank().over(Window.orderBy(F.desc("annual_mean")))).where(F.col("rank") <= int(k))
     return ranked.select("rank", "state_name", "county_name", "annual_mean", "site_days")
+
+
+@F.pandas_udf(T.DoubleType())
+def _two_sided_p(z: pd.Series) -> pd.Series:
+    """Chance that a standard normal value is at least ``z`` away from 0."""
+    return z.map(lambda x: math.erfc(x / math.sqrt(2)), na_action="ignore")
+
+
+def long_term_trends(monthly: DataFrame) -> DataFrame:
+    """Change per year of each county and label, free of the seasonal cycle, and its significance.
+
+    ``monthly`` is the result of ``county_trends_all``.  Only values of the same
+    month of the year are compared: ``slope`` is the median change per year over
+    all such pairs, ``s`` counts rising less falling pairs, and ``p_value`` is
+    that of the two-sided seasonal Kendall test, which allows for equal values.
+    Labels without two years of any month have no row.  A group holds one value
+    per year, so its pairs stay few however much was measured.
+    """
+    series = ["state_name", "county_name", "label"]
+    months = (
+        monthly.where("value is not null")
+        .groupBy(*series, "GMT_month").agg(F.first("unit").alias("unit"), F.array_sort(F.collect_list(F.struct("GMT_year", F.round("value", 9).alias("v")))).alias("_y"))
+    )
+
+    def spread(k: Column) -> Column:
+        return k * (k - 1) * (2 * k + 5)
+
+    equal = lambda a: F.size(F.filter("_y", lambda b: b["v"] == a["v"]))
+    ties = F.aggregate("_y", F.lit(0.0), lambda total, a: total + spread(equal(a)) / equal(a))  # each of t equal values adds its share
+    later = lambda a: F.filter("_y", lambda b: b["GMT_year"] > a["GMT_year"])
+    slopes = F.flatten(F.transform("_y", lambda a: F.transform(later(a), lambda b: (b["v"] - a["v"]) / (b["GMT_year"] - a["GMT_year"]))))
+    n = F.size("_y")
+    pairs = months.select(*series, "unit", n.alias("_n"), ((spread(n) - ties) / 18).alias("_v"), F.posexplode_outer(slopes).alias("_nth", "_slope"))
+    once = F.coalesce("_nth", F.lit(0)) == 0  # a month's own figures count once, whatever its pairs
+    whole = pairs.groupBy(*series).agg(
+        F.first("unit").alias("unit"), F.sum(F.when(once, F.col("_n"))).alias("months"), F.sum(F.when(once, F.col("_v"))).alias("_v"),
+        F.percentile("_slope", 0.5).alias("slope"), F.sum(F.signum("_slope")).cast("long").alias("s"),
+    ).where("slope is not null")
+    z = F.when(F.col("s") != 0, (F.abs("s") - 1) / F.sqrt("_v")).otherwise(0.0)
+    return whole.withColumn("_z", z).select(*series, "unit", "months", "slope", "s", F.round(_two_sided_p("_z"), 6).alias("p_value"))

@@ -13,8 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aqweave.operators import air_index, audits, daily, hourly, ingest, models, stats, table_rules, trends, warnings, wind_rose
-from aqweave.plans import jobs, publish
+from aqweave.operators import (
+    air_index, audits, daily, hourly, ingest, instruments, models, neighbours, stats, table_rules, trends, warnings, wind_rose,
+)
+from aqweave.plans import analytics, jobs, publish
 from aqweave.plans.record_ids import assign_record_ids
 from aqweave.plans.revisions import merge_revisions
 from aqweave.session import checkpoint_root, scratch_folder
@@ -135,6 +137,11 @@ def refresh_impact(spark: SparkSession, base: str, since: dt.datetime = REFRESHE
     return audits.refresh_impact(_raw(spark, base), load_table(spark, base, "file_listing"), since)
 
 
+def collocated_instruments(spark: SparkSession, base: str) -> DataFrame:
+    """Compare instruments that measure the same parameter side by side at one site: bias and scatter."""
+    return instruments.collocated_instruments(_raw(spark, base))
+
+
 # Daily alignment.
 
 def daily_mean(spark: SparkSession, base: str) -> DataFrame:
@@ -169,6 +176,14 @@ def daily_particulates_weather(spark: SparkSession, base: str) -> DataFrame:
     return jobs.daily_job(spark, _raw(spark, base), staging, "particulates")
 
 
+def daily_nearest_weather(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
+    """Stored daily table of all pollutants, with the nearest site's weather where a site has none.
+
+    A later call with the same ``run_folder`` replaces the table there.
+    """
+    return analytics.store_nearest_weather(spark, _raw(spark, base), run_folder or scratch_folder(spark, "nearest_weather"))
+
+
 def _by_coordinates(spark, base, family):
     table = daily.daily_by_coordinates(_r(spark, base), family)
     id_col = jobs.DAILY_ID[family]
@@ -277,6 +292,24 @@ def ozone_design_values(spark: SparkSession, base: str) -> DataFrame:
     return air_index.ozone_design_values(_r(spark, base))
 
 
+def county_air_report(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly report per county: days in each index category, the worst day and the main pollutant."""
+    return air_index.county_air_report(daily_aqi(spark, base))
+
+
+def particulate_nowcast(spark: SparkSession, base: str) -> DataFrame:
+    """Current particulate level per site and hour, weighting recent hours more when levels change fast."""
+    return air_index.particulate_nowcast(_r(spark, base))
+
+
+def regional_events(spark: SparkSession, base: str, index: float = 80.0, radius_km: float = 100.0) -> DataFrame:
+    """Region-wide pollution events: bad days joined across neighbouring sites and successive days."""
+    checkpoint_root(spark)
+    readings = _r(spark, base).checkpoint()  # read for the index and for the sites
+    index_days = air_index.daily_aqi(readings, load_table(spark, base, "aqi_breakpoints"))
+    return neighbours.regional_events(index_days, audits.site_catalog(readings), index, radius_km)
+
+
 def pollution_rose(spark: SparkSession, base: str) -> DataFrame:
     """Pollutant levels by wind direction at each site, to locate pollution sources."""
     return wind_rose.pollution_rose(_raw(spark, base))
@@ -339,6 +372,15 @@ def distinct_sites_approx(spark: SparkSession, base: str) -> DataFrame:
     return stats.distinct_sites_approx(_r(spark, base))
 
 
+def publish_statistics(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
+    """Scheduled load of the analysts' tables: calendar statistics and monthly change rates over loose and zipped input.
+
+    A later call with the same ``run_folder`` replaces the tables there.
+    """
+    folder = run_folder or scratch_folder(spark, "statistics")
+    return analytics.publish_statistics(spark, _raw(spark, base), load_table(spark, base, "hourly_archives"), folder)
+
+
 # Trends and models.
 
 def gas_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -365,6 +407,11 @@ def county_trends_all(spark: SparkSession, base: str) -> DataFrame:
     return trends.county_trends_all(gases, particulates, load_table(spark, base, "parameter_catalog"))
 
 
+def long_term_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Long-term change per year of every county's parameters, free of the seasonal cycle, and its significance."""
+    return trends.long_term_trends(county_trends_all(spark, base))
+
+
 def worst_counties_topk(spark: SparkSession, base: str) -> DataFrame:
     """The counties with the highest annual mean of one pollutant in a year (league table)."""
     gases, particulates = daily.daily_joined_pair(_r(spark, base))
