@@ -1,12 +1,12 @@
 """Language identification by prediction by partial matching (PPM).
 
-For each language a tree of byte contexts (the two bytes before, the one before,
-none) counts which bytes follow.  A byte unseen in its context escapes to the next
-shorter one, at a cost that grows with how often that context met something new
-(method C).  Once all training text is counted the statistics are frozen, so the
-cost in bits of any byte after any two bytes is a fixed table, and a text's code
-length under each language is a sum over that table.  The shortest code names the
-language.
+For each language a tree of byte contexts (the four bytes before, the three before, and
+so on down to none) counts which bytes follow.  A byte unseen in its context escapes
+to the next shorter one, at a cost that grows with how often that context met
+something new (method C).  Only contexts that occur are kept.  Once all training text
+is counted the statistics are frozen, so the cost in bits of any byte after any
+others is fixed, and a text's code length under each language is a sum of such costs.
+The shortest code names the language.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from aqweave.llm.batches import slices, utf8
 
 NO_LANGUAGE = "und"
 _ASCII_LETTER = re.compile(b"[A-Za-z]")
-COUNTS = "lang string, gram int, n long"
+COUNTS = "lang string, gram long, n long"
 
 #: Bytes as the trees see them: a to z in either case, one value for digits, one for white space and marks, and each byte of a non-ASCII character.
 _FOLD = bytes(
@@ -33,16 +33,17 @@ _FOLD = bytes(
 )
 
 
-def _grams(texts: list[bytes | None], symbol: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the two before it as one number, and each text's length; a text starts as if after white space."""
-    texts = [t or b"" for t in texts]
-    s = symbol[np.frombuffer(b"  " + b"  ".join(texts), np.uint8)]
-    codes = (s[:-2] * symbols + s[1:-1]) * symbols + s[2:]
+def _grams(texts: list[bytes | None], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte with the ``depth`` before it as one number, and each text's length; a text starts as if after white space."""
+    texts, gap = [t or b"" for t in texts], b" " * depth
+    s = np.frombuffer(_FOLD, np.uint8)[np.frombuffer(gap + gap.join(texts), np.uint8)]
+    codes = np.zeros(len(s) - depth, np.int64)
+    for k in range(depth + 1):
+        codes = codes << 8 | s[k : k + len(codes)]
     lengths = np.array([len(t) for t in texts], np.int64)
-    starts = np.cumsum(lengths + 2) - lengths - 2
     inside = np.ones(len(codes), bool)
-    for gap in (0, 1):  # the two separators after each text but the last
-        inside[(starts + lengths + gap)[:-1]] = False
+    ends = (np.cumsum(lengths + depth) - depth)[:-1]
+    inside[(ends[:, None] + np.arange(depth)).ravel()] = False  # the white space between texts
     return codes[inside], lengths
 
 
@@ -50,77 +51,108 @@ def _has_letter(text: bytes) -> bool:
     return bool(_ASCII_LETTER.search(text)) or any(map(str.isalpha, text.decode("utf-8", "replace")))
 
 
+@dataclass
+class Order:
+    """What contexts of one length say: bits for each known gram (a context and the byte after it), and for an escape from each context, per language."""
+
+    grams: np.ndarray
+    bits: np.ndarray
+    contexts: np.ndarray
+    escape: np.ndarray
+
+
+def _rows(known: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each sought number is among the sorted ``known`` ones, and which are there."""
+    at = np.searchsorted(known, sought).clip(max=len(known) - 1)
+    return at, known[at] == sought
+
+
 @dataclass
 class LanguageModel:
-    """``bits[gram]`` is the cost of a byte after two others in each of ``languages``; ``symbol`` numbers the bytes."""
+    """Frozen statistics of each language, from no context to the longest."""
 
     languages: list[str]
-    symbol: np.ndarray
-    bits: np.ndarray
+    orders: list[Order]
+
+    @property
+    def depth(self) -> int:
+        return len(self.orders) - 1
+
+    def bits(self, grams: np.ndarray, length: int) -> np.ndarray:
+        """Cost of each gram's last byte after the ``length`` before it, per language."""
+        if length < 0:
+            return np.full((len(grams), len(self.languages)), 8.0)
+        order = self.orders[length]
+        at, known = _rows(order.grams, grams)
+        cost, new = order.bits[at], ~known
+        context, seen = _rows(order.contexts, grams[new] >> 8)
+        cost[new] = np.where(seen[:, None], order.escape[context], 0) + self.bits(grams[new] & (1 << 8 * length) - 1, length - 1)
+        return cost
 
     def code_lengths(self, texts: list[bytes | None]) -> np.ndarray:
         """Bits needed for each text (rows) in each language (columns)."""
-        codes, lengths = _grams(texts, self.symbol, int(self.symbol.max()) + 1)
+        codes, lengths = _grams(texts, self.depth)
         sums, full = np.zeros((len(texts), len(self.languages))), np.flatnonzero(lengths)
         if len(full):
+            grams, of = np.unique(codes, return_inverse=True)
             starts = (np.cumsum(lengths) - lengths)[full]
-            sums[full] = np.add.reduceat(self.bits[codes], starts, axis=0, dtype=np.float64)
+            for k, bits in enumerate(self.bits(grams, self.depth).T):
+                sums[full, k] = np.add.reduceat(bits[of], starts, dtype=np.float64)
         return sums
 
 
-def _with_escape(n: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probability of each byte (last axis) from its counts in a context and its probability in the next shorter one."""
-    total, kinds = n.sum(-1, keepdims=True), (n > 0).sum(-1, keepdims=True)
-    escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
-    return np.where(n > 0, n / np.maximum(total + kinds, 1), escape * shorter)
-
-
-def freeze(counts: pa.Table) -> LanguageModel:
-    """The model for byte counts with columns ``lang``, ``gram`` and ``n``."""
+def freeze(counts: pa.Table, depth: int) -> LanguageModel:
+    """The model for counts of each byte with the ``depth`` before it: columns ``lang``, ``gram`` and ``n``."""
     lang, gram, n = (counts.column(c).to_numpy() for c in ("lang", "gram", "n"))
-    before = np.stack([gram >> 16, (gram >> 8) & 255, gram & 255])
-    seen = np.unique(np.concatenate([before.ravel(), [0x20]]))
-    symbol = np.full(256, len(seen))  # the last number is for bytes that no training text has
-    symbol[seen] = np.arange(len(seen))
-    languages = sorted(set(lang.tolist()))
-    bits = np.zeros(((len(seen) + 1) ** 3, len(languages)), np.float32)
-    for k, name in enumerate(languages):
-        table = np.zeros((len(seen) + 1,) * 3)
-        table[tuple(symbol[before[:, lang == name]])] = n[lang == name]
-        p = _with_escape(table.sum((0, 1)), np.float64(1 / 256))
-        p = _with_escape(table, _with_escape(table.sum(0), p)[None])
-        bits[:, k] = -np.log2(p).ravel()
-    return LanguageModel(languages, symbol[list(_FOLD)], bits)
-
-
-def count_bytes(docs: DataFrame) -> DataFrame:
-    """How often each byte follows two others in all texts of each language: ``lang``, ``gram``, ``n``."""
+    languages, of = np.unique(lang.astype(str), return_inverse=True)
+    model = LanguageModel(languages.tolist(), [])
+    for length in range(depth + 1 if len(gram) else 0):
+        grams, at = np.unique(gram & (1 << 8 * (length + 1)) - 1, return_inverse=True)
+        seen = np.zeros((len(grams), len(languages)))
+        np.add.at(seen, (at, of), n)
+        contexts, context = np.unique(grams >> 8, return_inverse=True)
+        total, kinds = np.zeros((2, len(contexts), len(languages)))
+        np.add.at(total, context, seen)
+        np.add.at(kinds, context, seen > 0)
+        escape = np.where(total > 0, np.log2((total + kinds).clip(min=1)) - np.log2(kinds.clip(min=1)), 0)
+        bits = np.where(seen > 0, np.log2((total + kinds).clip(min=1))[context] - np.log2(seen.clip(min=1)), escape[context] + model.bits(grams & (1 << 8 * length) - 1, length - 1))
+        model.orders.append(Order(grams, bits.astype(np.float32), contexts, escape.astype(np.float32)))
+    return model
+
+
+def count_bytes(docs: DataFrame, depth: int) -> DataFrame:
+    """How often each byte follows the ``depth`` before it in all texts of each language: ``lang``, ``gram``, ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in slices(batches):
             langs, texts = batch.column("lang").to_pylist(), utf8(batch.column("text"))
             for lang in set(langs):
-                codes, _ = _grams([t for t, k in zip(texts, langs) if k == lang], np.frombuffer(_FOLD, np.uint8).astype(np.int32), 256)
+                codes, _ = _grams([t for t, k in zip(texts, langs) if k == lang], depth)
                 grams, n = np.unique(codes, return_counts=True)
                 if lang in totals:
                     grams, at = np.unique(np.concatenate([totals[lang][0], grams]), return_inverse=True)
                     n = np.bincount(at, np.concatenate([totals[lang][1], n])).astype(np.int64)
                 totals[lang] = grams, n
         for lang, (grams, n) in totals.items():
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int32)), pa.array(n)], names=["lang", "gram", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(n)], names=["lang", "gram", "n"])
 
     return docs.select("lang", "text").mapInArrow(count, COUNTS).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def train_language_model(docs: DataFrame) -> LanguageModel:
+def train_language_model(docs: DataFrame, depth: int = 4, rarest: float = 1e-7) -> LanguageModel:
     """Count all texts of ``docs`` (``lang``, ``text``) and freeze the statistics.
 
-    Rows without a language or text are left out.  The counts come to the
-    driver: they depend on the languages' letters and not on the number of
-    texts (some ten thousand rows per language).
+    Rows without a language or text are left out.  ``depth`` is the number of
+    preceding bytes that the longest context has, from 0 to 6.  The counts come to
+    the driver.  What makes up less than ``rarest`` of a language's bytes is left
+    to shorter contexts, so their number depends on the languages and not on the
+    amount of text.
     """
-    return freeze(count_bytes(docs.where("lang is not null and text is not null")).toArrow())
+    counts = count_bytes(docs.where("lang is not null and text is not null"), depth)
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))  # one row per language
+    kept = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= F.col("total") * rarest)
+    return freeze(kept.select("lang", "gram", "n").toArrow(), depth)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -56,6 +56,16 @@ def test_language_on_held_out_texts(spark, small_dir):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_related_languages_in_a_script_of_long_characters(spark):
+    # Made-up words: both languages use the same letters equally often and differ in which follow each other.
+    rng, letters = random.Random(7), "कखगघचछजझ"
+    pairs = [[letters[i] + letters[(i + step) % 8] for i in range(8)] for step in (1, 3)]
+    rows = [(i, " ".join("".join(rng.choice(pairs[i % 2]) for _ in range(2)) for _ in range(6)), "ab"[i % 2]) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    right = {depth: identify_language(df.where("doc_id >= 200"), train_language_model(df.where("doc_id < 200"), depth)).where("lang = lang_pred").count() for depth in (0, 2, 4)}
+    assert right[4] >= 198 > right[2] + 20 and right[0] < 140
+
+
 def test_language_of_odd_rows(documents):
     df = documents((1, None), (2, ""), (3, "12 !?"), (4, "the text"), (5, "日本"), (6, "a" * 300_000)).withColumn("lang_pred", F.lit("clash"))
     trained = identify_language(df, train_language_model(df)).collect()
