@@ -10,6 +10,7 @@ from aqweave.operators.daily import not_null
 from aqweave.operators.warnings import site_daily_means
 
 OZONE_CODE = "44201"
+FINE_PARTICULATE_CODE = "88101"
 CATEGORIES = ("good", "fair", "poor", "very poor", "severe")
 
 
@@ -89,6 +90,34 @@ def ozone_design_values(readings: DataFrame) -> DataFrame:
     )
 
 
+def particulate_design_values(readings: DataFrame, least_hours: int = 18) -> DataFrame:
+    """Yearly fine particulate figures per site, as air-quality standards define them.
+
+    A day counts when ``least_hours`` of its hours have a value.  Per site and
+    year: ``days`` and ``quarters`` with such a day, ``annual_mean`` (the mean of the
+    quarters' means, so that a busy quarter weighs no more than others) and
+    ``p98``, the day below which 98 % of the year's days lie.  The design values
+    are their means over three years in a row (NULL unless all three have one).
+    Source years are pooled.
+    """
+    site = list(catalog.SITE_KEY)
+    days = (
+        readings.where((F.col("code") == FINE_PARTICULATE_CODE) & not_null(*site, "date_GMT", "value") & F.col("time_GMT").between(0, 23))
+        .groupBy(*site, "date_GMT").agg(F.avg("value").alias("_mean"), F.count_distinct("time_GMT").alias("_hours"))
+        .where(F.col("_hours") >= least_hours)
+    )
+    quarters = days.groupBy(*site, F.year("date_GMT").alias("year"), F.quarter("date_GMT").alias("_q")).agg(F.avg("_mean").alias("_quarter"), F.collect_list("_mean").alias("_days"))
+    every = F.sort_array(F.flatten(F.collect_list("_days")))
+    yearly = quarters.groupBy(*site, "year").agg(every.alias("_days"), F.count(F.lit(1)).alias("quarters"), F.avg("_quarter").alias("annual_mean"))
+    n = F.size("_days")
+    yearly = yearly.select(*site, "year", n.cast("long").alias("days"), "quarters", "annual_mean", F.try_element_at("_days", F.expr("size(_days) * 98 div 100 + 1").cast("int")).alias("p98"))
+    three = Window.partitionBy(*site).orderBy("year").rangeBetween(-2, 0)
+    whole = F.count(F.lit(1)).over(three) == 3
+    return yearly.select(
+        "*", F.when(whole, F.avg("annual_mean").over(three)).alias("annual_design_value"), F.when(whole, F.avg("p98").over(three)).alias("daily_design_value"),
+    )
+
+
 def county_air_report(daily_index: DataFrame) -> DataFrame:
     """Yearly report per county: days in each category, median and worst index, and the pollutant most often to blame.
 

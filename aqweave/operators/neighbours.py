@@ -20,10 +20,11 @@ LOOK_AT_FIRST = 8
 PAIRS_AT_ONCE = 1 << 20
 
 
-def _nearest(places: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _nearest(places: np.ndarray, others: np.ndarray, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """For each place the nearest of ``others`` (latitude and longitude in degrees) and its distance in km.
 
-    Of equally near ones the first is taken.  Others are looked at from the same
+    ``own`` numbers, for each place, one of the others that doesn't count; if no
+    other is left, the distance is infinite.  Of equally near ones the first is taken.  Others are looked at from the same
     latitude outwards, twice as many each time, until the difference in latitude
     alone is more than the distance found.
     """
@@ -38,6 +39,8 @@ def _nearest(places: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.nda
             at = middle[some][:, None] + np.arange(-reach, reach)
             outside = (at < 0) | (at >= len(order))
             candidates = order[at.clip(0, len(order) - 1)]
+            if own is not None:
+                outside |= candidates == own[some][:, None]
             (lat, lon), (lat2, lon2) = places[some].T[:, :, None], np.moveaxis(others[candidates], -1, 0)
             h = np.sin((lat2 - lat) / 2) ** 2 + np.cos(lat) * np.cos(lat2) * np.sin((lon2 - lon) / 2) ** 2
             km = np.where(outside, np.inf, 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(h.clip(max=1))))
@@ -46,7 +49,7 @@ def _nearest(places: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.nda
         edges = np.concatenate([[-np.inf], latitudes, [np.inf]])
         low, high = edges[(middle[open_] - reach).clip(min=0)], edges[(middle[open_] + reach + 1).clip(max=len(order) + 1)]
         gap = np.minimum(places[open_, 0] - low, high - places[open_, 0]) * (EARTH_RADIUS_KM * (1 - 1e-12))
-        open_, reach = open_[gap <= distance[open_]], 2 * reach
+        open_, reach = open_[(gap <= distance[open_]) & (gap < np.inf)], 2 * reach
     return nearest, distance
 
 
@@ -94,6 +97,44 @@ def daily_nearest_weather(readings: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def _nearest_monitors(monitors: pa.Table) -> pa.Table:
+    """For every site of one code the nearest other one, as rows of site, other site and distance."""
+    monitors = monitors.sort_by([(c, "ascending") for c in SITE])
+    place = np.stack([monitors.column(c).to_numpy() for c in ("latitude", "longitude")], 1)
+    nearest, km = _nearest(place, place, np.arange(len(place)))
+    paired = pa.array(np.isfinite(km))
+    others = monitors.select(SITE).take(pa.array(nearest.clip(max=len(place) - 1))).rename_columns([f"near_{c}" for c in SITE])
+    columns = [monitors.column("code"), *monitors.select(SITE).columns, *others.columns, pa.array(km)]
+    return pa.table(columns, names=["code", *SITE, *others.column_names, "km"]).filter(paired)
+
+
+def nearest_monitor_agreement(daily_means: DataFrame, sites: DataFrame) -> DataFrame:
+    """Compare every monitor with the nearest other site that measures the same code, over their common days.
+
+    ``daily_means`` has one ``daily_mean`` per code, site and GMT day, ``sites``
+    is the result of ``site_catalog``.  ``r`` is the correlation of the daily means
+    (NULL below three days or where either never changes) and ``mean_difference``
+    that of the monitor less its neighbour.  Close neighbours that agree can spare
+    one another; those that don't point to a drifting instrument.  Sites without
+    coordinates are left out, and so are monitors without a common day; of equally
+    near sites the first by name counts.
+
+    Each monitor meets one other, so the work grows with the readings and not with
+    the pairs of sites.  The search for neighbours sees a code's sites only.
+    """
+    known = daily_means.where("daily_mean is not null").select("code", *SITE, "date_GMT", "daily_mean")
+    placed = sites.where(not_null("latitude", "longitude")).select(*SITE, "latitude", "longitude")
+    monitors = known.select("code", *SITE).distinct().join(placed, SITE).select("code", *SITE, "latitude", "longitude")
+    kinds = "code string, " + ", ".join(f"{p}{c} string" for p in ("", "near_") for c in SITE) + ", km double"
+    pairs = monitors.groupBy("code").applyInArrow(_nearest_monitors, kinds)
+    near = known.select("code", *[F.col(c).alias(f"near_{c}") for c in SITE], "date_GMT", F.col("daily_mean").alias("_near"))
+    both = known.join(pairs, ["code", *SITE]).join(near, ["code", *near.columns[1:4], "date_GMT"])
+    changing = (F.count("_near") > 2) & (F.max("_near") > F.min("_near")) & (F.max("daily_mean") > F.min("daily_mean"))
+    return both.groupBy("code", *SITE, *near.columns[1:4], "km").agg(
+        F.count("_near").alias("days"), F.when(changing, F.corr("daily_mean", "_near")).alias("r"), F.avg(F.col("daily_mean") - F.col("_near")).alias("mean_difference"),
+    )
+
+
 def regional_events(daily_index: DataFrame, sites: DataFrame, index: float = 80.0, radius_km: float = 100.0) -> DataFrame:
     """Region-wide pollution events: bad days joined across neighbouring sites and successive days.
 

@@ -29,8 +29,8 @@ STATISTICS = {
 
 
 def _store(table: DataFrame, path: str, *order: str) -> DataFrame:
-    """Replace the table at ``path``, in files that each cover a range of ``order``, and return it."""
-    table.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    """Replace the table at ``path``, rows with an equal first column of ``order`` together and sorted, and return it."""
+    table.hint("rebalance", order[0]).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -47,10 +47,10 @@ def publish_statistics(spark: SparkSession, raw: DataFrame, archives: DataFrame,
     work = scratch_folder(spark, "statistics_input")
     unpacked = unpack_archives(archives, f"{work}/unpacked")
     readings = materialize_readings(spark, raw.unionByName(unpacked.select(raw.columns)), work)
-    _store(stats.change_rate(readings, "month"), f"{folder}/monthly_change", "code", *catalog.SITE_KEY)
+    _store(stats.change_rate(readings, "month"), f"{folder}/monthly_change", *catalog.SITE_KEY, "code")
     stored = []
     for name, (statistic, period) in STATISTICS.items():
-        table = _store(statistic(readings), f"{folder}/{name}_stats", "code", *catalog.SITE_KEY)
+        table = _store(statistic(readings), f"{folder}/{name}_stats", *catalog.SITE_KEY, "code")
         stored.append(table.select(
             F.lit(name).alias("statistic"), "code", *catalog.SITE_KEY, F.col(period).cast("string").alias("period"),
             "n", "mean", "min_value", "max_value", "stddev",

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from aqweave.operators import (
-    air_index, audits, daily, hourly, ingest, instruments, models, neighbours, stats, table_rules, trends, warnings, wind_rose,
+    air_index, audits, daily, heat, hourly, ingest, instruments, models, neighbours, stats, table_rules, trends, warnings, wind_rose,
 )
 from aqweave.plans import analytics, jobs, publish
 from aqweave.plans.record_ids import assign_record_ids
@@ -310,6 +310,23 @@ def regional_events(spark: SparkSession, base: str, index: float = 80.0, radius_
     return neighbours.regional_events(index_days, audits.site_catalog(readings), index, radius_km)
 
 
+def particulate_design_values(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly fine particulate figures per site as air-quality standards define them, to judge compliance."""
+    return air_index.particulate_design_values(_r(spark, base))
+
+
+def nearest_monitor_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """Compare every monitor with the nearest site that measures the same, to find redundant or drifting ones."""
+    checkpoint_root(spark)
+    readings = _r(spark, base).checkpoint()  # read for the daily means and for the sites
+    return neighbours.nearest_monitor_agreement(warnings.site_daily_means(readings), audits.site_catalog(readings))
+
+
+def daily_heat_index(spark: SparkSession, base: str) -> DataFrame:
+    """Highest heat index of each site and day, from temperature and humidity of the same hour."""
+    return heat.daily_heat_index(_r(spark, base))
+
+
 def pollution_rose(spark: SparkSession, base: str) -> DataFrame:
     """Pollutant levels by wind direction at each site, to locate pollution sources."""
     return wind_rose.pollution_rose(_raw(spark, base))
