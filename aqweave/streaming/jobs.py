@@ -13,6 +13,8 @@ point.
   count without touching what is stored.
 - ``stream_threshold_alerts``: alerts of a batch's new rows only, stored
   under the batch id, so each alert is raised once.
+- ``stream_particulate_nowcast``: current particulate levels of the months a batch
+  touched are recomputed, with the months next to them that share their hours.
 - ``stream_hourly_gases_weather``: the hourly weather-gas table of the months a
   batch touched is recomputed, so a late second instrument turns an hour's
   rows into the full combination.
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aqweave import catalog
+from aqweave.operators.air_index import particulate_nowcast
 from aqweave.operators.daily import not_null
 from aqweave.operators.hourly import hourly_joined
 from aqweave.operators.ingest import type_readings
@@ -32,7 +35,7 @@ from aqweave.operators.warnings import hourly_exceedances
 from aqweave.plans.jobs import HOURLY_ID, hourly_columns
 from aqweave.plans.record_ids import assign_unique_ids
 from aqweave.plans.storage import max_id, read_or_empty, read_table
-from aqweave.streaming.row_store import RAW_TABLE_SCHEMA, append_batch, stored_rows, touched_months
+from aqweave.streaming.row_store import RAW_TABLE_SCHEMA, append_batch, months_around, stored_rows, touched_months
 
 DAILY_SUMS_DDL = (
     "code string, source_year int, state_name string, county_name string, site_num string, date_GMT date, "
@@ -44,6 +47,11 @@ ALERTS_DDL = (
     "time_GMT int, value double, batch_id bigint"
 )
 
+NOWCAST_DDL = (
+    "code string, state_name string, county_name string, site_num string, date_GMT date, "
+    "time_GMT int, hours int, nowcast double, month string"
+)
+
 
 def raw_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
                glob: str | None = None) -> DataFrame:
@@ -122,6 +130,30 @@ def start_threshold_alerts(spark, source, alert_limits: DataFrame, folder, avail
     return _start(raw_stream(spark, source, files_per_batch, glob), handle, f"{folder}/checkpoint", available_now)
 
 
+def start_particulate_nowcast(spark, source, folder, available_now=True, files_per_batch=None, glob=None) -> StreamingQuery:
+    """Keep ``<folder>/nowcast`` equal to the current particulate levels over all rows seen so far.
+
+    A reading counts for eleven more hours, so it can change the next month's
+    first levels too, and those of any month need the last hours of the one before.
+    """
+    store, table = f"{folder}/rows", f"{folder}/nowcast"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        added = append_batch(spark, batch, store, batch_id)
+        changed = months_around(touched_months(added.where(F.col("code").isin(*catalog.codes_of("particulates")))), after=1)
+        levels = particulate_nowcast(type_readings(stored_rows(spark, store, months_around(changed, before=1))))
+        (
+            levels.withColumn("month", F.date_format("date_GMT", "yyyy-MM")).where(F.col("month").isin(*changed))
+            .hint("rebalance", "month")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month")
+            .parquet(table)
+        )
+
+    return _start(raw_stream(spark, source, files_per_batch, glob), handle, f"{folder}/checkpoint", available_now)
+
+
 def start_hourly_gases_weather(spark, source, folder, available_now=True,
                                files_per_batch=None, glob=None) -> StreamingQuery:
     """Keep ``<folder>/hourly_gases_weather`` equal to the hourly job over all rows seen so far."""
@@ -158,6 +190,10 @@ def stored_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return df.drop("batch_id")
 
 
+def stored_nowcast(spark: SparkSession, folder: str) -> DataFrame:
+    return read_or_empty(spark, f"{folder}/nowcast", NOWCAST_DDL).drop("month")
+
+
 def stored_hourly_gases_weather(spark: SparkSession, folder: str) -> DataFrame:
     df = read_table(spark, f"{folder}/hourly_gases_weather")
     if df is None:

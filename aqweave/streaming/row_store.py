@@ -60,6 +60,12 @@ def touched_months(rows: DataFrame) -> list[str]:
     return [r[0] for r in rows.select(month()).distinct().collect()]
 
 
+def months_around(months: list[str], before: int = 0, after: int = 0) -> list[str]:
+    """The given calendar months with as many ``before`` and ``after`` each; ``other`` is left out."""
+    numbers = {int(m[:4]) * 12 + int(m[5:7]) - 1 + step for m in months if m != "other" for step in range(-before, after + 1)}
+    return [f"{n // 12:04d}-{n % 12 + 1:02d}" for n in sorted(numbers)]
+
+
 def new_rows(spark: SparkSession, raw_batch: DataFrame, store: str, batch_id: int) -> DataFrame:
     """Rows of the batch that no earlier batch stored."""
     batch = clean_batch(raw_batch)

@@ -42,6 +42,13 @@ def stream_threshold_alerts(spark: SparkSession, base: str, run_folder: str | No
     return jobs.stored_alerts(spark, folder)
 
 
+def stream_particulate_nowcast(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
+    """Keep current particulate levels up to date as rows arrive, including late rows."""
+    folder = run_folder or scratch_folder(spark, "stream_nowcast")
+    jobs.start_particulate_nowcast(spark, _source(base), folder).awaitTermination()
+    return jobs.stored_nowcast(spark, folder)
+
+
 def stream_hourly_gases_weather(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
     """Keep the hourly weather-and-gas table current as rows arrive."""
     folder = run_folder or scratch_folder(spark, "stream_hourly")

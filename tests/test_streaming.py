@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from aqweave.operators.air_index import particulate_nowcast
 from aqweave.operators.daily import daily_mean
 from aqweave.operators.hourly import hourly_joined
 from aqweave.operators.ingest import ingest_readings
@@ -23,7 +24,7 @@ from aqweave.operators.warnings import hourly_exceedances
 from aqweave.sources.tables import load_table
 from aqweave.streaming import jobs
 from aqweave.streaming import runs as stream_runs
-from aqweave.streaming.row_store import append_batch, stored_rows
+from aqweave.streaming.row_store import append_batch, months_around, stored_rows
 
 
 def _rows(df, cols=None):
@@ -81,6 +82,32 @@ def test_stream_alerts(spark, tmp_path, chunks, raw, small_dir):
     assert _rows(jobs.stored_alerts(spark, folder)) == _rows(hourly_exceedances(ingest_readings(raw), limits))
 
 
+def test_stream_nowcast(spark, tmp_path, chunks, raw):
+    folder = _run_in_two_phases(tmp_path, chunks, lambda s, f: jobs.start_particulate_nowcast(spark, s, f, files_per_batch=1))
+    got, want = (df.withColumn("nowcast", F.round("nowcast", 9)) for df in (jobs.stored_nowcast(spark, folder), particulate_nowcast(ingest_readings(raw))))
+    assert _rows(got) == _rows(want) != []
+
+
+def test_late_hour_changes_the_next_month(spark, tmp_path, raw):
+    # Invented hourly rows around the end of a year; the last hour of December comes late.
+    row = raw.where("file_name like 'hourly_88101_20%' and sample_measurement is not null").limit(1)
+    hours = [("2018-12-31", h, 10) for h in range(20, 24)] + [("2019-01-01", h, 50) for h in range(4)]
+    rows = row.select("*", F.explode(F.array(*[F.struct(F.lit(d).alias("d"), F.lit(f"{h:02d}:00").alias("h"), F.lit(str(v)).alias("v")) for d, h, v in hours])).alias("_x"))
+    rows = rows.select("*", "_x.*").withColumns({"date_gmt": F.col("d"), "time_gmt": F.col("h"), "sample_measurement": F.col("v")}).select(raw.columns)
+    source, folder = str(tmp_path / "landing"), str(tmp_path / "job")
+    late = F.col("time_gmt") == "23:00"
+    for part in (rows.where(~late), rows.where(late)):
+        part.write.mode("append").parquet(source)
+        jobs.start_particulate_nowcast(spark, source, folder).awaitTermination()
+    got = jobs.stored_nowcast(spark, folder)
+    assert _rows(got) == _rows(particulate_nowcast(ingest_readings(rows))) and got.agg(F.max("hours")).first()[0] == 8
+
+
+def test_months_around():
+    assert months_around(["2018-12", "other", "2019-01"], before=1, after=1) == ["2018-11", "2018-12", "2019-01", "2019-02"]
+    assert months_around(["other"]) == []
+
+
 def test_stream_hourly_gases_weather(spark, tmp_path, chunks, raw):
     folder = _run_in_two_phases(
         tmp_path, chunks, lambda s, f: jobs.start_hourly_gases_weather(spark, s, f, files_per_batch=2))
@@ -104,7 +131,7 @@ def test_replayed_batch_changes_nothing(spark, tmp_path, raw):
     assert _rows(ingest_readings(raw)) == _rows(jobs.readings_of(spark, store))
 
 
-@pytest.mark.parametrize("name", ["stream_ingest_readings", "stream_daily_means", "stream_threshold_alerts", "stream_hourly_gases_weather"])
+@pytest.mark.parametrize("name", ["stream_ingest_readings", "stream_daily_means", "stream_threshold_alerts", "stream_particulate_nowcast", "stream_hourly_gases_weather"])
 def test_registered_streams_read_tables_stored_as_folders(spark, tmp_path, small_dir, chunks, name):
     base = tmp_path / "tables"
     (base / "hourly_readings.parquet").mkdir(parents=True)
