@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aqweave import catalog
 from aqweave.functions.parsing import finite_double, strict_date
 from aqweave.operators.daily import not_null
-from aqweave.operators.ingest import series_filter
+from aqweave.operators.ingest import clean_raw, series_filter
 from aqweave.sources.file_names import file_name_fields, tag_source
 
 
@@ -259,3 +259,26 @@ def refresh_impact(raw: DataFrame, listing: DataFrame, since: dt.datetime) -> Da
     return means.withColumn("change", change).where("change is not null").select(
         *key, "change", "old_mean", "new_mean", F.when(F.col("_known"), F.col("_old_n")).alias("old_n"), "new_n"
     )
+
+
+def qualified_day_means(raw: DataFrame) -> DataFrame:
+    """Daily means that hold qualified readings, with and without these.
+
+    A qualifier marks a reading taken under special circumstances, such as a fire
+    nearby.  One row per code, site and GMT day with a value that has one:
+    the ``qualifiers``, how many of the day's values have one, the mean of all values
+    and that of the others (NULL if there are none).  Source years are pooled.
+    """
+    key = ["code", *catalog.SITE_KEY, "date_GMT"]
+    readings = clean_raw(raw).select(
+        "code", *catalog.SITE_KEY, strict_date("date_gmt").alias("date_GMT"), finite_double("sample_measurement").alias("value"), "qualifier",
+    )
+    return (
+        readings.where(not_null(*key, "value"))
+        .groupBy(*key)
+        .agg(
+            F.array_sort(F.collect_set("qualifier")).alias("qualifiers"), F.count("qualifier").alias("qualified"), F.count("value").alias("n_values"),
+            F.avg("value").alias("mean_value"), F.avg(F.when(F.col("qualifier").isNull(), F.col("value"))).alias("mean_without"),
+        )
+        .where("qualified > 0")
+    )

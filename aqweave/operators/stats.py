@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqweave.functions.calendar import days_in_month, month_start, week_start
+from aqweave.functions.parsing import finite_double, hour_of, strict_date
 from aqweave.operators.daily import not_null
+from aqweave.operators.ingest import clean_raw
 
 SITE_COLUMNS = ("state_name", "county_name", "site_num")
 
@@ -67,6 +69,33 @@ def month_of_year_stats(readings: DataFrame) -> DataFrame:
     return period_stats(readings, F.month("date_GMT"), "month_of_year")
 
 
+def local_hour_profile(raw: DataFrame) -> DataFrame:
+    """Daily cycle per code and site in local time, working days apart from weekends.
+
+    People and traffic follow the local clock, which R leaves out, so this reads
+    raw rows.  ``relative_level`` is the mean divided by the site's mean over all
+    its hours of the same code (NULL if that is 0): above 1 on working mornings
+    and not on Sundays points to traffic.
+    """
+    site = ["code", *SITE_COLUMNS]
+    local_date = strict_date("date_local")
+    weekend = F.dayofweek(local_date).isin(1, 7)
+    readings = clean_raw(raw).select(
+        *site, F.when(weekend, "weekend").when(~weekend, "weekday").alias("day_type"), hour_of("time_local").alias("hour_local"),
+        finite_double("sample_measurement").alias("value"),
+    )
+    hours = (
+        readings.where(not_null(*SITE_COLUMNS, "day_type", "value") & F.col("hour_local").between(0, 23))
+        .groupBy(*site, "day_type", "hour_local").agg(F.count("value").alias("n"), F.avg("value").alias("mean_value"))
+    )
+    # At most 48 rows per site and code are left for the window.
+    whole = Window.partitionBy(*site)
+    overall = F.sum(F.col("mean_value") * F.col("n")).over(whole) / F.sum("n").over(whole)
+    return hours.withColumn("_overall", overall).select(
+        *site, "day_type", "hour_local", "n", "mean_value", F.when(F.col("_overall") != 0, F.col("mean_value") / F.col("_overall")).alias("relative_level"),
+    )
+
+
 GRAINS = ("day", "week", "month")
 
 

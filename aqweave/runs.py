@@ -137,6 +137,11 @@ def refresh_impact(spark: SparkSession, base: str, since: dt.datetime = REFRESHE
     return audits.refresh_impact(_raw(spark, base), load_table(spark, base, "file_listing"), since)
 
 
+def qualified_day_means(spark: SparkSession, base: str) -> DataFrame:
+    """Daily means with and without readings taken under special circumstances, such as a fire nearby."""
+    return audits.qualified_day_means(_raw(spark, base))
+
+
 def collocated_instruments(spark: SparkSession, base: str) -> DataFrame:
     """Compare instruments that measure the same parameter side by side at one site: bias and scatter."""
     return instruments.collocated_instruments(_raw(spark, base))
@@ -349,6 +354,11 @@ def hour_of_day_stats(spark: SparkSession, base: str) -> DataFrame:
     return stats.hour_of_day_stats(_r(spark, base))
 
 
+def local_hour_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Daily cycle per parameter and site in local time, working days apart from weekends."""
+    return stats.local_hour_profile(_raw(spark, base))
+
+
 def month_of_year_stats(spark: SparkSession, base: str) -> DataFrame:
     """The same statistics per parameter, site and month of the year (the seasonal cycle)."""
     return stats.month_of_year_stats(_r(spark, base))
