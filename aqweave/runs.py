@@ -265,6 +265,11 @@ def hourly_fanout_report(spark: SparkSession, base: str) -> DataFrame:
     return hourly.hourly_fanout_report(_r(spark, base))
 
 
+def fill_short_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly means per parameter and site, with gaps of up to three hours filled in a straight line."""
+    return hourly.fill_short_gaps(_r(spark, base))
+
+
 # Warnings.
 
 def hourly_exceedances(spark: SparkSession, base: str) -> DataFrame:
