@@ -32,6 +32,11 @@ def without_spaces(text: str = "text") -> Column:
     return F.translate(F.coalesce(text, F.lit("")), " \t\n\x0b\x0c\r", "")
 
 
+def text_digests(docs: DataFrame) -> DataFrame:
+    """The digests of all texts, as ``update_index`` takes them."""
+    return docs.select(F.xxhash64(without_spaces()).alias("digest"))
+
+
 def _together(arrays: Iterator[np.ndarray], least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct keys of many arrays, ``least`` or more at a time, and how often each was there."""
     waiting, size = [], 0

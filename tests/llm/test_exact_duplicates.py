@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aqweave.llm import exact_duplicates as module
 from aqweave.llm.cuckoo import CuckooFilter
-from aqweave.llm.exact_duplicates import exact_duplicates, update_index, without_duplicates
+from aqweave.llm.exact_duplicates import exact_duplicates, text_digests, update_index, without_duplicates
 
 
 def test_filter_follows_a_set():
@@ -45,6 +45,13 @@ def test_index_is_kept_and_updated(spark, scratch):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
+def test_index_of_texts(documents):
+    first, second = documents((1, "a b"), (2, "c"), (3, None)), documents((4, "ab"), (5, "d"), (6, " "))
+    index = update_index(None, text_digests(first)).cache()
+    known = update_index(index, text_digests(second), removed=text_digests(documents((7, "c")))).cache()
+    assert sum(len(r["known"]) for r in known.collect()) == 2 and sum(len(r["keys"]) for r in known.collect()) == 3
+
+
 def expected(rows):
     groups = defaultdict(list)
     plain = lambda t: (t or "").translate(dict.fromkeys(b" \t\n\x0b\x0c\r"))
