@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aqweave import catalog
 from aqweave.operators.daily import not_null
+from aqweave.operators.hourly import date_and_hour, site_hourly_means
 from aqweave.operators.warnings import site_daily_means
 
 OZONE_CODE = "44201"
@@ -106,15 +107,21 @@ def particulate_design_values(readings: DataFrame, least_hours: int = 18) -> Dat
         .groupBy(*site, "date_GMT").agg(F.avg("value").alias("_mean"), F.count_distinct("time_GMT").alias("_hours"))
         .where(F.col("_hours") >= least_hours)
     )
-    quarters = days.groupBy(*site, F.year("date_GMT").alias("year"), F.quarter("date_GMT").alias("_q")).agg(F.avg("_mean").alias("_quarter"), F.collect_list("_mean").alias("_days"))
-    every = F.sort_array(F.flatten(F.collect_list("_days")))
-    yearly = quarters.groupBy(*site, "year").agg(every.alias("_days"), F.count(F.lit(1)).alias("quarters"), F.avg("_quarter").alias("annual_mean"))
-    n = F.size("_days")
-    yearly = yearly.select(*site, "year", n.cast("long").alias("days"), "quarters", "annual_mean", F.try_element_at("_days", F.expr("size(_days) * 98 div 100 + 1").cast("int")).alias("p98"))
+    quarters = days.groupBy(*site, F.year("date_GMT").alias("year"), F.quarter("date_GMT").alias("_q")).agg(
+        F.avg("_mean").alias("_quarter"), F.collect_list("_mean").alias("_days")
+    )
+    yearly = quarters.groupBy(*site, "year").agg(
+        F.sort_array(F.flatten(F.collect_list("_days"))).alias("_days"), F.count(F.lit(1)).alias("quarters"), F.avg("_quarter").alias("annual_mean")
+    )
+    place = F.expr("size(_days) * 98 div 100 + 1").cast("int")
     three = Window.partitionBy(*site).orderBy("year").rangeBetween(-2, 0)
-    whole = F.count(F.lit(1)).over(three) == 3
-    return yearly.select(
-        "*", F.when(whole, F.avg("annual_mean").over(three)).alias("annual_design_value"), F.when(whole, F.avg("p98").over(three)).alias("daily_design_value"),
+
+    def three_years(name: str) -> Column:
+        return F.when(F.count(name).over(three) == 3, F.avg(name).over(three))
+
+    return yearly.withColumn("p98", F.try_element_at("_days", place)).select(
+        *site, "year", F.size("_days").cast("long").alias("days"), "quarters", "annual_mean", "p98",
+        three_years("annual_mean").alias("annual_design_value"), three_years("p98").alias("daily_design_value"),
     )
 
 
@@ -155,11 +162,7 @@ def particulate_nowcast(readings: DataFrame) -> DataFrame:
     Hourly means come first, so the window holds one site's hours for one code.
     """
     site = ["code", *catalog.SITE_KEY]
-    hourly = (
-        readings.where(F.col("code").isin(*catalog.codes_of("particulates")) & not_null(*catalog.SITE_KEY, "date_GMT", "value") & F.col("time_GMT").between(0, 23))
-        .groupBy(*site, (F.unix_date("date_GMT") * 24 + F.col("time_GMT")).alias("_h"))
-        .agg(F.avg("value").alias("_v"))
-    )
+    hourly = site_hourly_means(readings.where(F.col("code").isin(*catalog.codes_of("particulates"))))
     # An hour without a value can only have a row right after one that has.
     hour_after = F.struct((F.col("_h") + 1).alias("_h"), F.lit(None).cast("double").alias("_v"))
     hours = hourly.select(*site, F.explode(F.array(F.struct("_h", "_v"), hour_after)).alias("_s")).select(*site, "_s.*")
@@ -178,6 +181,5 @@ def particulate_nowcast(readings: DataFrame) -> DataFrame:
 
     level = weighed(lambda c: c["_v"]) / weighed(lambda c: F.lit(1.0))
     return rows.select(
-        *site, F.date_from_unix_date(F.floor(F.col("_h") / 24).cast("int")).alias("date_GMT"), F.pmod("_h", F.lit(24)).cast("int").alias("time_GMT"),
-        F.size("_c").alias("hours"), F.greatest("_low", F.least("_high", level)).alias("nowcast"),
+        *site, *date_and_hour(F.col("_h")), F.size("_c").alias("hours"), F.greatest("_low", F.least("_high", level)).alias("nowcast"),
     )

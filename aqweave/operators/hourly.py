@@ -13,7 +13,7 @@ small groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqweave import catalog
@@ -97,6 +97,20 @@ def hourly_fanout_report(readings: DataFrame) -> DataFrame:
     )
 
 
+def site_hourly_means(readings: DataFrame) -> DataFrame:
+    """Mean value ``_v`` per code, site and hour, source years and instruments pooled; ``_h`` numbers hours since 1970."""
+    return (
+        readings.where(not_null(*catalog.SITE_KEY, "date_GMT", "value") & F.col("time_GMT").between(0, 23))
+        .groupBy("code", *catalog.SITE_KEY, (F.unix_date("date_GMT") * 24 + F.col("time_GMT")).alias("_h"))
+        .agg(F.avg("value").alias("_v"))
+    )
+
+
+def date_and_hour(number: Column) -> list[Column]:
+    """``date_GMT`` and ``time_GMT`` of an hour's number."""
+    return [F.date_from_unix_date(F.floor(number / 24).cast("int")).alias("date_GMT"), F.pmod(number, F.lit(24)).cast("int").alias("time_GMT")]
+
+
 def fill_short_gaps(readings: DataFrame, most_hours: int = 3) -> DataFrame:
     """Hourly means per code and site, with gaps of up to ``most_hours`` hours filled in a straight line.
 
@@ -105,19 +119,14 @@ def fill_short_gaps(readings: DataFrame, most_hours: int = 3) -> DataFrame:
     are pooled first, so the window holds one site's hours for one code.
     """
     site = ["code", *catalog.SITE_KEY]
-    hours = (
-        readings.where(not_null(*catalog.SITE_KEY, "date_GMT", "value") & F.col("time_GMT").between(0, 23))
-        .groupBy(*site, (F.unix_date("date_GMT") * 24 + F.col("time_GMT")).alias("_h"))
-        .agg(F.avg("value").alias("_v"))
-    )
     by_hour = Window.partitionBy(*site).orderBy("_h")
     steps = F.col("_next") - F.col("_h")
     upto = F.when(steps <= most_hours + 1, steps - 1).otherwise(0)
-    filled = hours.withColumns({"_next": F.lead("_h").over(by_hour), "_next_v": F.lead("_v").over(by_hour)}).select(
+    following = {"_next": F.lead("_h").over(by_hour), "_next_v": F.lead("_v").over(by_hour)}
+    filled = site_hourly_means(readings).withColumns(following).select(
         *site, "_h", "_v", "_next_v", steps.alias("_steps"), F.explode(F.sequence(F.lit(0), upto)).alias("_k")
     )
     hour, between = F.col("_h") + F.col("_k"), F.col("_v") + (F.col("_next_v") - F.col("_v")) * F.col("_k") / F.col("_steps")
     return filled.select(
-        *site, F.date_from_unix_date(F.floor(hour / 24).cast("int")).alias("date_GMT"), F.pmod(hour, F.lit(24)).cast("int").alias("time_GMT"),
-        F.when(F.col("_k") == 0, F.col("_v")).otherwise(between).alias("value"), (F.col("_k") > 0).alias("filled"),
+        *site, *date_and_hour(hour), F.when(F.col("_k") == 0, F.col("_v")).otherwise(between).alias("value"), (F.col("_k") > 0).alias("filled"),
     )

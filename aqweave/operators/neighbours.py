@@ -131,7 +131,8 @@ def nearest_monitor_agreement(daily_means: DataFrame, sites: DataFrame) -> DataF
     both = known.join(pairs, ["code", *SITE]).join(near, ["code", *near.columns[1:4], "date_GMT"])
     changing = (F.count("_near") > 2) & (F.max("_near") > F.min("_near")) & (F.max("daily_mean") > F.min("daily_mean"))
     return both.groupBy("code", *SITE, *near.columns[1:4], "km").agg(
-        F.count("_near").alias("days"), F.when(changing, F.corr("daily_mean", "_near")).alias("r"), F.avg(F.col("daily_mean") - F.col("_near")).alias("mean_difference"),
+        F.count("_near").alias("days"), F.when(changing, F.corr("daily_mean", "_near")).alias("r"),
+        F.avg(F.col("daily_mean") - F.col("_near")).alias("mean_difference"),
     )
 
 
@@ -171,7 +172,8 @@ def regional_events(daily_index: DataFrame, sites: DataFrame, index: float = 80.
     near = a.join(b, (F.col("a.wide") == F.col("b.wide")) & (F.col("a.place") < F.col("b.place")) & (apart <= radius_km)).select(
         *[F.col(f"a.{c}") for c in SITE], F.struct(*[F.col(f"b.{c}") for c in SITE]).alias("other")
     )
-    seen = bad.join(near, SITE).select("code", "other", F.col("node").alias("a"), F.explode(F.transform(steps, lambda d: F.date_add("date_GMT", d))).alias("date_GMT"))
+    days_around = F.explode(F.transform(steps, lambda d: F.date_add("date_GMT", d)))
+    seen = bad.join(near, SITE).select("code", "other", F.col("node").alias("a"), days_around.alias("date_GMT"))
     others = bad.select("code", F.struct(*SITE).alias("other"), "date_GMT", F.col("node").alias("b"))
     across = seen.join(others, ["code", "other", "date_GMT"]).select("a", "b").distinct()
 

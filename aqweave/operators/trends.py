@@ -141,10 +141,8 @@ def long_term_trends(monthly: DataFrame) -> DataFrame:
     per year, so its pairs stay few however much was measured.
     """
     series = ["state_name", "county_name", "label"]
-    months = (
-        monthly.where("value is not null")
-        .groupBy(*series, "GMT_month").agg(F.first("unit").alias("unit"), F.array_sort(F.collect_list(F.struct("GMT_year", F.round("value", 9).alias("v")))).alias("_y"))
-    )
+    by_year = F.array_sort(F.collect_list(F.struct("GMT_year", F.round("value", 9).alias("v"))))
+    months = monthly.where("value is not null").groupBy(*series, "GMT_month").agg(F.first("unit").alias("unit"), by_year.alias("_y"))
 
     def spread(k: Column) -> Column:
         return k * (k - 1) * (2 * k + 5)
