@@ -84,6 +84,12 @@ def select_year_files(listing: DataFrame, years) -> DataFrame:
 
 
 def tag_source(raw: DataFrame, name_col: str = "file_name") -> DataFrame:
-    """Keep rows of accepted objects and add their ``code`` and ``source_year``."""
-    accepted, code, year, _ = file_name_fields(name_col)
-    return raw.where(accepted).withColumns({"code": code, "source_year": year})
+    """Keep rows of accepted objects and add their ``code`` and ``source_year``.
+
+    An accepted name has its code between its first two ``_``.  Finding it there
+    costs little, so filters on the code may repeat it for every row.
+    """
+    accepted = file_name_fields(name_col)[0]
+    token = F.substring_index(F.substring_index(name_col, "_", 2), "_", -1)
+    year = F.regexp_extract(name_col, HOURLY_NAME, 2).try_cast("int")
+    return raw.where(accepted).withColumns({"code": F.when(token == "RH", catalog.HUMIDITY_CODE).otherwise(token), "source_year": year})
