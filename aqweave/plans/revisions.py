@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aqweave import catalog
-from aqweave.operators.ingest import dedup_readings, latest_versions
+from aqweave.operators.ingest import latest_versions, tagged_rows
 from aqweave.plans.storage import read_or_empty
 from aqweave.session import checkpoint_root
 
@@ -20,10 +20,10 @@ def merge_revisions(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame
     changes nothing and other partitions stay as they are.
     """
     checkpoint_root(spark)
-    rows = dedup_readings(raw).checkpoint()
+    rows = tagged_rows(raw)
     stored = read_or_empty(spark, path, rows.schema).select(rows.columns)
     touched = stored.join(rows.select(*PARTITIONS).distinct(), PARTITIONS, "left_semi").select(rows.columns)
-    merged = latest_versions(rows.union(touched).distinct()).checkpoint()  # before its own partitions are replaced
+    merged = latest_versions(rows.union(touched), raw.count() + stored.count()).checkpoint()  # before its own partitions are replaced
     (
         merged.hint("rebalance", *PARTITIONS)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

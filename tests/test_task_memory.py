@@ -18,7 +18,7 @@ def readings(spark, *changes):
     return spark.createDataFrame([tuple((usual | c)[k] for k in COLUMNS) for c in changes], ", ".join(f"{k} string" for k in COLUMNS))
 
 
-@pytest.mark.parametrize("job", [ingest.dedup_readings, ingest.clean_raw])
+@pytest.mark.parametrize("job", [ingest.dedup_readings, ingest.clean_raw, ingest.latest_revision_readings])
 def test_rows_are_dealt_out_before_they_are_grouped(spark, job):
     plan = job(readings(spark, {}, {}))._jdf.queryExecution().executedPlan().toString()
     first_read = plan[plan.rindex("Exchange"):]
