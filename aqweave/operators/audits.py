@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqweave import catalog
 from aqweave.functions.parsing import finite_double, strict_date
 from aqweave.operators.daily import not_null
-from aqweave.operators.ingest import clean_raw, series_filter
+from aqweave.operators.ingest import clean_raw, dealt_out, series_filter, tagged_rows
 from aqweave.sources.file_names import file_name_fields, tag_source
 
 
@@ -47,20 +47,22 @@ def duplicate_rows_report(raw: DataFrame) -> DataFrame:
 def revision_audit(raw: DataFrame) -> DataFrame:
     """Per code and source year: readings, re-issued readings and readings whose value changed.
 
-    A NULL change date or measurement counts as a value of its own.
+    A NULL change date or measurement counts as a value of its own.  A reading
+    has several values when its least and greatest differ.
     """
+    def several(name: str) -> Column:
+        return F.min(F.struct(name)) != F.max(F.struct(name))
+
+    rows = tagged_rows(raw).select(*catalog.READING_ID_COLUMNS, "date_of_last_change", "sample_measurement")
     readings = (
-        tag_source(raw)
+        dealt_out(rows, raw.count(), catalog.READING_ID_COLUMNS)
         .groupBy(*catalog.READING_ID_COLUMNS)
-        .agg(
-            F.count_distinct(F.struct("date_of_last_change")).alias("_dates"),
-            F.count_distinct(F.struct("sample_measurement")).alias("_values"),
-        )
+        .agg(several("date_of_last_change").alias("_reissued"), several("sample_measurement").alias("_changed"))
     )
     return readings.groupBy("code", "source_year").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.count(F.when(F.col("_dates") > 1, F.lit(1))).alias("reissued"),
-        F.count(F.when(F.col("_values") > 1, F.lit(1))).alias("changed"),
+        F.count_if("_reissued").alias("reissued"),
+        F.count_if("_changed").alias("changed"),
     )
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from aqweave import catalog
 from aqweave.operators import ingest
+from aqweave.operators.audits import revision_audit
 
 COLUMNS = ["file_name", *catalog.RAW_COLUMNS]
 
@@ -18,7 +19,7 @@ def readings(spark, *changes):
     return spark.createDataFrame([tuple((usual | c)[k] for k in COLUMNS) for c in changes], ", ".join(f"{k} string" for k in COLUMNS))
 
 
-@pytest.mark.parametrize("job", [ingest.dedup_readings, ingest.clean_raw, ingest.latest_revision_readings])
+@pytest.mark.parametrize("job", [ingest.dedup_readings, ingest.clean_raw, ingest.latest_revision_readings, revision_audit])
 def test_rows_are_dealt_out_before_they_are_grouped(spark, job):
     plan = job(readings(spark, {}, {}))._jdf.queryExecution().executedPlan().toString()
     first_read = plan[plan.rindex("Exchange"):]
@@ -33,3 +34,11 @@ def test_parts_follow_the_number_of_rows(spark):
     assert parts(10) == spark.sparkContext.defaultParallelism
     assert parts(50 * ingest.ROWS_A_PART) == 51
     assert parts(10**10) == ingest.MOST_PARTS
+
+
+def test_revised_readings_are_counted_with_missing_values(spark):
+    raw = readings(
+        spark, {"sample_measurement": "1"}, {"sample_measurement": None}, {"site_num": None}, {"site_num": None},
+        {"site_num": "2", "date_of_last_change": "2019-01-01"}, {"site_num": "2"},
+    )
+    assert [tuple(r) for r in revision_audit(raw).collect()] == [("44201", 2018, 3, 1, 1)]
