@@ -31,7 +31,8 @@ def test_parts_follow_the_number_of_rows(spark):
         plan = ingest.dealt_out(spark.range(5), rows)._jdf.queryExecution().executedPlan().toString()
         return int(re.search(r"hashpartitioning\(id#\d+L, (\d+)\)", plan)[1])
 
-    assert parts(10) == spark.sparkContext.defaultParallelism
+    assert parts(10) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parts(ingest.ROWS_A_PART) == max(2, spark.sparkContext.defaultParallelism)
     assert parts(50 * ingest.ROWS_A_PART) == 51
     assert parts(10**10) == ingest.MOST_PARTS
 
