@@ -161,6 +161,17 @@ def daily_job(spark: SparkSession, raw: DataFrame, staging: str, family: str, ye
     return load_daily(spark, readings, staging, family, years, report_folder=f"{work_folder}/reports")
 
 
+def daily_jobs(spark: SparkSession, raw: DataFrame, staging: dict[str, str], years=None,
+               work_folder: str | None = None) -> dict[str, DataFrame]:
+    """The daily job for each family in ``staging``, ingesting the raw rows they share once."""
+    work_folder = work_folder or scratch_folder(spark, "daily")
+    readings = materialize_readings(spark, raw, work_folder, years)
+    return {
+        family: load_daily(spark, readings, path, family, years, report_folder=f"{work_folder}/reports/{family}")
+        for family, path in staging.items()
+    }
+
+
 def hourly_job(spark: SparkSession, raw: DataFrame, path: str, family: str, years=None,
                work_folder: str | None = None) -> DataFrame:
     """The hourly job: raw rows to a stored hourly joined table, refreshed by source year."""
@@ -170,6 +181,6 @@ def hourly_job(spark: SparkSession, raw: DataFrame, path: str, family: str, year
 
 
 __all__ = [
-    "daily_job", "hourly_job", "load_daily", "load_hourly", "materialize_readings",
+    "daily_job", "daily_jobs", "hourly_job", "load_daily", "load_hourly", "materialize_readings",
     "report_table_rules", "write_readings",
 ]

@@ -109,3 +109,9 @@ def test_resume_after_a_stop(spark, raw, expected, scratch, monkeypatch):
     final_rows = sorted(map(tuple, final.collect()))
     restarted = publish.resume_year_run(spark, raw, tables, progress)
     assert sorted(map(tuple, restarted.collect())) == final_rows
+
+
+def test_daily_jobs_load_each_family_from_one_ingest(spark, raw, expected, scratch):
+    tables = jobs.daily_jobs(spark, raw, {f: f"{scratch}/{f}" for f in ("gases", "particulates")}, work_folder=f"{scratch}/work")
+    assert rows(tables["gases"]) == expected
+    assert tables["particulates"].count() > 0
