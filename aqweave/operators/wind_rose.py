@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aqweave import catalog
 from aqweave.operators.daily import not_null
-from aqweave.operators.ingest import dealt_out, ingest_readings, type_readings
+from aqweave.operators.ingest import distinct_rows, ingest_readings, type_readings
 from aqweave.sources.file_names import tag_source
 
 WIND_DIRECTION_PARAMETER_CODE = "61104"
@@ -19,7 +19,7 @@ def wind_directions(raw: DataFrame) -> DataFrame:
     rows = tag_source(raw).where(
         (F.col("code") == catalog.WIND_CODE) & (F.col("parameter_code") == WIND_DIRECTION_PARAMETER_CODE)
     )
-    return type_readings(dealt_out(rows.select("code", "source_year", *catalog.RAW_COLUMNS), raw.count()).distinct())
+    return type_readings(distinct_rows(rows.select("code", "source_year", *catalog.RAW_COLUMNS), raw.count()))
 
 
 def pollution_rose(raw: DataFrame) -> DataFrame:

@@ -26,6 +26,14 @@ def test_rows_are_dealt_out_before_they_are_grouped(spark, job):
     assert "Aggregate" not in first_read and "Sort" not in first_read
 
 
+def test_a_day_of_a_site_stays_together(spark):
+    rows = ingest.distinct_rows(readings(spark, {}, {}), ingest.ROWS_A_PART)
+    assert rows.count() == 1
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    (dealt_by,) = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert re.sub(r"#\d+", "", dealt_by) == "state_name, county_name, site_num, date_gmt"
+
+
 def test_parts_follow_the_number_of_rows(spark):
     def parts(rows: int) -> int:
         plan = ingest.dealt_out(spark.range(5), rows)._jdf.queryExecution().executedPlan().toString()
