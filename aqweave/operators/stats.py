@@ -149,14 +149,17 @@ def change_rate(readings: DataFrame, grain: str = "day") -> DataFrame:
 def data_completeness(readings: DataFrame) -> DataFrame:
     """Share of a month's hours with a usable value, per code, site and month.
 
-    Two instruments reporting the same hour count once.
+    Two instruments reporting the same hour count once.  Hours are gathered day
+    by day first, so that days are shuffled and not their hours.  A set of hours
+    ignores repeated rows, which lets Spark leave out the costly repeat check.
     """
-    usable_hour = F.when(F.col("value").isNotNull(), F.struct("date_GMT", "time_GMT"))
+    usable_hours = F.collect_set(F.when(F.col("value").isNotNull(), F.col("time_GMT")))
     return (
         _sited(readings, "time_GMT")
-        .withColumn("month_start", month_start("date_GMT"))
-        .groupBy("code", *SITE_COLUMNS, "month_start")
-        .agg(F.count_distinct(usable_hour).alias("hours_reported"))
+        .groupBy("code", *SITE_COLUMNS, "date_GMT")
+        .agg(F.size(usable_hours).alias("_hours"))
+        .groupBy("code", *SITE_COLUMNS, month_start("date_GMT").alias("month_start"))
+        .agg(F.sum("_hours").alias("hours_reported"))
         .withColumn("hours_in_month", (days_in_month("month_start") * 24).cast("int"))
         .withColumn("completeness", F.col("hours_reported") / F.col("hours_in_month"))
     )

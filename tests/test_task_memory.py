@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from aqweave import catalog
 from aqweave.operators import ingest
 from aqweave.operators.audits import revision_audit
+from aqweave.operators.stats import data_completeness
 
 COLUMNS = ["file_name", *catalog.RAW_COLUMNS]
 
@@ -34,6 +36,15 @@ def test_a_day_of_a_site_stays_together(spark):
     assert re.sub(r"#\d+", "", dealt_by) == "state_name, county_name, site_num, date_gmt"
 
 
+def test_hours_are_gathered_by_day_before_they_are_shuffled(spark):
+    hours = [(1, 1, 5.0), (1, 1, 6.0), (1, 2, None), (1, 99, 1.0), (2, 1, 5.0), (2, None, 5.0)]
+    made_up = [("44201", "S", "C", "1", dt.date(2018, 2, day), hour, value) for day, hour, value in hours]
+    made_up.append(("44201", "S", "C", "1", dt.date(2018, 3, 1), 1, None))
+    found = data_completeness(spark.createDataFrame(made_up, "code string, state_name string, county_name string, site_num string, date_GMT date, time_GMT int, value double"))
+    assert "time_GMT" not in "".join(re.findall(r"hashpartitioning\(.*", found._jdf.queryExecution().executedPlan().toString()))
+    assert sorted((r.month_start.month, r.hours_reported) for r in found.collect()) == [(2, 3), (3, 0)]
+
+
 def test_parts_follow_the_number_of_rows(spark):
     def parts(rows: int) -> int:
         plan = ingest.dealt_out(spark.range(5), rows)._jdf.queryExecution().executedPlan().toString()
