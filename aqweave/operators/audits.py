@@ -55,7 +55,7 @@ def revision_audit(raw: DataFrame) -> DataFrame:
 
     rows = tagged_rows(raw).select(*catalog.READING_ID_COLUMNS, "date_of_last_change", "sample_measurement")
     readings = (
-        dealt_out(rows, raw.count(), catalog.READING_ID_COLUMNS)
+        dealt_out(rows, by=catalog.READING_ID_COLUMNS)
         .groupBy(*catalog.READING_ID_COLUMNS)
         .agg(several("date_of_last_change").alias("_reissued"), several("sample_measurement").alias("_changed"))
     )

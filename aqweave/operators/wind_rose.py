@@ -19,7 +19,7 @@ def wind_directions(raw: DataFrame) -> DataFrame:
     rows = tag_source(raw).where(
         (F.col("code") == catalog.WIND_CODE) & (F.col("parameter_code") == WIND_DIRECTION_PARAMETER_CODE)
     )
-    return type_readings(distinct_rows(rows.select("code", "source_year", *catalog.RAW_COLUMNS), raw.count()))
+    return type_readings(distinct_rows(rows.select("code", "source_year", *catalog.RAW_COLUMNS)))
 
 
 def pollution_rose(raw: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from aqweave import catalog
 from aqweave.operators import ingest
 from aqweave.operators.audits import revision_audit
 from aqweave.operators.stats import data_completeness
+from aqweave.operators.wind_rose import wind_directions
 
 COLUMNS = ["file_name", *catalog.RAW_COLUMNS]
 
@@ -28,6 +29,15 @@ def test_rows_are_dealt_out_before_they_are_grouped(spark, job):
     assert "Aggregate" not in first_read and "Sort" not in first_read
 
 
+@pytest.mark.parametrize("job", [ingest.dedup_readings, ingest.clean_raw, ingest.latest_revision_readings, revision_audit, wind_directions])
+def test_parts_are_small_without_counting_rows_first(spark, job):
+    raw = readings(spark, {}, {})
+    spark.sparkContext.setJobGroup(job.__name__, "define a query")
+    plan = job(raw)._jdf.queryExecution().executedPlan().toString()
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(job.__name__)
+    assert re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)[-1] == str(ingest.MOST_PARTS)
+
+
 def test_a_day_of_a_site_stays_together(spark):
     rows = ingest.distinct_rows(readings(spark, {}, {}), ingest.ROWS_A_PART)
     assert rows.count() == 1
