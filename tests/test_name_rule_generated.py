@@ -8,7 +8,7 @@ import itertools
 from aqweave import catalog
 from aqweave.operators.stats import weekly_stats
 from aqweave.operators.ingest import ingest_readings
-from aqweave.sources.file_names import parse_file_names
+from aqweave.sources.file_names import parse_file_names, tag_source
 from aqweave.sources.tables import load_table
 
 STARTS = {"hourly": True, "Hourly": True, "hourlyX": True, "HOURLY": False, "daily": False, "x/hourly": False, "": False}
@@ -26,6 +26,8 @@ def test_generated_names(spark):
     listing = spark.createDataFrame([(n, 1, now, "e") for n in expected], "object_key string, size_bytes bigint, last_modified timestamp, etag string")
     got = {r.object_key: tuple(r)[1:] for r in parse_file_names(listing).collect()}
     assert got == expected
+    tagged = {r.object_key: (r.code, r.source_year) for r in tag_source(listing, "object_key").collect()}
+    assert tagged == {name: fields[1:3] for name, fields in expected.items() if fields[0]}
 
 
 def test_defining_a_query_runs_no_job(spark, small_dir):
